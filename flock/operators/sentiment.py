@@ -2,8 +2,10 @@
 
 Both give (id, sentiment, sentiment_score).  The lexicon scorer sums word
 weights (see ``annotate_tokens(lexicon=...)``); the trained scorer is an
-MLlib pipeline (hashed 1- and 2-grams of the normalized words, IDF, and
-multinomial logistic regression) fitted on labelled posts.
+MLlib pipeline fitted on labelled posts: binary hashed features of the
+accent-folded, de-elongated words plus emoji and other symbol tokens, and
+an L1-regularised multinomial logistic regression, which keeps the few
+words that carry sentiment and drops the filler.
 """
 
 from __future__ import annotations
@@ -11,7 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flock.functions.tokens import ngrams, normalized_words
+from flock.functions.text import remove_accents
+from flock.functions.tokens import normalized_words, tokenize
 
 LABELS = ("positive", "negative", "neutral")
 
@@ -25,23 +28,29 @@ def clean_labels(labels: DataFrame) -> DataFrame:
 
 
 def sentiment_features(posts: DataFrame, text_col: str = "tweet") -> DataFrame:
-    """Adds ``_grams``: normalized words and their bigrams (negations kept)."""
-    return posts.withColumn("_grams", ngrams(normalized_words(text_col), 2))
+    """Adds ``_grams``: folded words and symbol tokens (negations kept).
 
+    Runs of a repeated character are cut to one ('fuiiiii' and 'fui' meet)
+    and accents folded, so spelling variants share evidence.
+    """
+    folded = remove_accents(F.lower(F.regexp_replace(F.col(text_col), r"(?d)(.)\1+", "$1")))
+    symbols = F.filter(tokenize(folded), lambda t: ~t.rlike(r"[\p{L}\p{N}@#]"))
+    grams = F.concat(normalized_words(folded), symbols)
+    return posts.withColumn("_grams", F.coalesce(grams, F.array().cast("array<string>")))
 
-def train_sentiment(labelled: DataFrame, num_features: int = 1 << 18, reg_param: float = 0.02,
-                    max_iter: int = 60):
+
+def train_sentiment(labelled: DataFrame, num_features: int = 1 << 16, reg_param: float = 0.02,
+                    max_iter: int = 100):
     """Fit the classifier on posts with ``tweet`` and ``label``."""
     from pyspark.ml import Pipeline
     from pyspark.ml.classification import LogisticRegression
-    from pyspark.ml.feature import IDF, HashingTF, StringIndexer
+    from pyspark.ml.feature import HashingTF, StringIndexer
 
     stages = [
         StringIndexer(inputCol="label", outputCol="_y", stringOrderType="alphabetAsc"),
-        HashingTF(inputCol="_grams", outputCol="_tf", numFeatures=num_features),
-        IDF(inputCol="_tf", outputCol="_x"),
+        HashingTF(inputCol="_grams", outputCol="_x", numFeatures=num_features, binary=True),
         LogisticRegression(featuresCol="_x", labelCol="_y", family="multinomial",
-                           regParam=reg_param, maxIter=max_iter),
+                           regParam=reg_param, elasticNetParam=1.0, maxIter=max_iter),
     ]
     return Pipeline(stages=stages).fit(sentiment_features(labelled))
 
