@@ -199,43 +199,48 @@ def _features(spark, d):
     return _annotated(spark, d, features_=True).select("id", "final")
 
 
+def _features_table(spark, d):
+    """The feature arrays, written once to the checkpoint folder: vocabulary,
+    counts, IDF and model fits all read it, so annotation runs once and the
+    lineage of later stages starts here."""
+    return _features(spark, d).checkpoint()
+
+
 def vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The top 262,144 feature terms by count, numbered from 0."""
     return features.vocabulary(_features(spark, tables_dir))
 
 
 def term_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
-    f = _features(spark, tables_dir)
+    f = _features_table(spark, tables_dir)
     return features.term_frequency(f, features.vocabulary(f))
 
 
 def inverse_doc_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
-    f = _features(spark, tables_dir)
+    f = _features_table(spark, tables_dir)
     v = features.vocabulary(f)
     return features.inverse_doc_frequency(f, v, features.term_frequency(f, v))
 
 
 def tf_idf(spark: SparkSession, tables_dir: str) -> DataFrame:
-    f = _features(spark, tables_dir)
+    f = _features_table(spark, tables_dir)
     v = features.vocabulary(f)
     tf = features.term_frequency(f, v)
     return features.tf_idf(tf, features.inverse_doc_frequency(f, v, tf))
 
 
-def _fit_topics(spark, d, persist=True):
-    f = _features(spark, d)
-    if persist:
-        f = f.persist()
-    v = features.vocabulary(f)
-    v = v.persist() if persist else v
+def _fit_topics(spark, d):
+    f = _features_table(spark, d)
+    v = features.vocabulary(f).checkpoint()
     vectors, _ = features.to_vectors(f, v)
-    model = topics.fit_lda(vectors.select("tf_idf_features"), k=3, max_iter=10, seed=42)
-    return topics.describe_topics(model, 15), v, f
+    vectors = vectors.select("tf_idf_features").checkpoint()
+    model = topics.fit_lda(vectors, k=3, max_iter=10, seed=42)
+    return topics.describe_topics(model, 15), v
 
 
 def lda_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Three LDA topics over TF-IDF vectors, 15 heaviest terms each."""
-    t, _, _ = _fit_topics(spark, tables_dir)
+    t, _ = _fit_topics(spark, tables_dir)
     return spark.createDataFrame(t.collect(), t.schema)
 
 
@@ -253,12 +258,10 @@ def topic_words(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def topic_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole topic job; the topics table is written and read back."""
-    t, v, f = _fit_topics(spark, tables_dir)
+    t, v = _fit_topics(spark, tables_dir)
     out = run_folder(spark, "topics")
     topics.topic_words(t, v).select("topic", "termIndices", "termWeights", "topicWords") \
         .write.mode("overwrite").parquet(out)
-    f.unpersist()
-    v.unpersist()
     return spark.read.parquet(out)
 
 
