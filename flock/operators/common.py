@@ -22,6 +22,17 @@ def small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     return F.broadcast(df) if n <= max_rows else df
 
 
+def materialize(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as Parquet to ``path`` (a shared folder) and read it back.
+
+    This cuts the lineage like a reliable checkpoint, but computes ``df``
+    only once (an unpersisted checkpoint computes it twice) and stores it
+    compressed and column-pruned for the readers that follow.
+    """
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def number_rows(df: DataFrame, order_cols: list[str], group_cols: list[str] | None = None,
                 num_partitions: int | None = None, name: str = "row_no") -> DataFrame:
     """Number rows 1..n in ``order_cols`` order (within ``group_cols``) with no

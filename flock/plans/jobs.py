@@ -19,13 +19,14 @@ from flock.functions.match import matches_term
 from flock.functions.tokens import ngrams as ngram_array
 from flock.functions.tokens import normalize_tokens, tokenize
 from flock.operators import approx, features, relational, routing, sentiment, topics
+from flock.operators.common import materialize
 from flock.operators.annotate import annotate_tokens, fit_pos_tagger, sentiment_label
 from flock.plans import reports
 from flock.session import run_folder
 from flock.sources import files, messages
 from flock.sources.posts import (POST_COLUMNS, RAW_POST_COLUMNS, RAW_POST_SCHEMA, current_posts,
                                  format_date, ingest_posts, parse_date, parse_post_id, read_raw_posts,
-                                 read_table, type_posts)
+                                 read_table, spread, type_posts)
 
 ROUTED_COLUMNS = ["id", "date", "tweet", "user_id", "nlikes", "lang", "fetched_at"]
 FILTER_COLUMNS = ["id", "date", "tweet", "user_id", "nlikes", "lang", "fetched_at"]
@@ -35,6 +36,11 @@ def _t(spark, d, name):
     return read_table(spark, d, name)
 
 
+def _topic(spark, d, name):
+    """A topic dump, spread over the cores for the per-message decoding."""
+    return spread(read_table(spark, d, name))
+
+
 def _current(spark, d, columns=None):
     return current_posts(read_raw_posts(spark, d), columns)
 
@@ -203,7 +209,7 @@ def _features_table(spark, d):
     """The feature arrays, written once to the checkpoint folder: vocabulary,
     counts, IDF and model fits all read it, so annotation runs once and the
     lineage of later stages starts here."""
-    return _features(spark, d).checkpoint()
+    return materialize(_features(spark, d), run_folder(spark, "features"))
 
 
 def vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -231,9 +237,9 @@ def tf_idf(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _fit_topics(spark, d):
     f = _features_table(spark, d)
-    v = features.vocabulary(f).checkpoint()
-    vectors, _ = features.to_vectors(f, v)
-    vectors = vectors.select("tf_idf_features").checkpoint()
+    v = materialize(features.vocabulary(f), run_folder(spark, "vocabulary"))
+    vectors = features.to_vectors(f, v, run_folder(spark, "vocabulary_model"))
+    vectors = materialize(vectors.select("tf_idf_features"), run_folder(spark, "tf_idf_vectors"))
     model = topics.fit_lda(vectors, k=3, max_iter=10, seed=42)
     return topics.describe_topics(model, 15), v
 
@@ -412,7 +418,10 @@ def paged_backfill(spark: SparkSession, tables_dir: str, cap: int = 100) -> Data
 
 
 def cursor_replay_compat(spark: SparkSession, tables_dir: str, cap: int = 100) -> DataFrame:
-    return routing.cursor_replay(_lang_candidates(spark, tables_dir), cap)
+    root = run_folder(spark, "cursor_replay")
+    step = iter(range(1 << 30))
+    return routing.cursor_replay(_lang_candidates(spark, tables_dir), cap,
+                                 checkpoint=lambda df: materialize(df, f"{root}/step={next(step)}"))
 
 
 def sample_posts_per_term(spark: SparkSession, tables_dir: str, fraction: float = 0.05,
@@ -461,7 +470,7 @@ def term_top_ngrams(spark: SparkSession, tables_dir: str, k: int = 15) -> DataFr
 # --- terms -------------------------------------------------------------------
 
 def _requests(spark, d):
-    return messages.accepted(messages.decode_request_messages(_t(spark, d, "search_requests")),
+    return messages.accepted(messages.decode_request_messages(_topic(spark, d, "search_requests")),
                              ["offset", "ts", "search_str"])
 
 
@@ -489,7 +498,7 @@ def admit_new_terms_compat(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def decode_post_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Decoded post messages; rejects are written with their reason in the same job."""
-    d = messages.decode_post_messages(_t(spark, tables_dir, "post_messages"))
+    d = messages.decode_post_messages(_topic(spark, tables_dir, "post_messages"))
     out = run_folder(spark, "post_messages_decoded")
     d.withColumn("status", F.when(F.col("reason").isNull(), "accepted").otherwise("rejected")) \
         .write.mode("overwrite").partitionBy("status").parquet(out)
@@ -497,7 +506,7 @@ def decode_post_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def decode_request_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    d = messages.decode_request_messages(_t(spark, tables_dir, "search_requests"))
+    d = messages.decode_request_messages(_topic(spark, tables_dir, "search_requests"))
     out = run_folder(spark, "requests_decoded")
     d.withColumn("status", F.when(F.col("reason").isNull(), "accepted").otherwise("rejected")) \
         .write.mode("overwrite").partitionBy("status").parquet(out)
@@ -539,9 +548,9 @@ def quarantine_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     reason = (F.when(F.col("id").isNull(), "null_id").when(parse_post_id("id").isNull(), "bad_id")
               .when(parse_date("date").isNull(), "bad_date"))
     posts = raw.select(F.lit("posts").alias("source"), reason.alias("reason"))
-    pm = messages.decode_post_messages(_t(spark, tables_dir, "post_messages")).select(
+    pm = messages.decode_post_messages(_topic(spark, tables_dir, "post_messages")).select(
         F.lit("post_messages").alias("source"), "reason")
-    sr = messages.decode_request_messages(_t(spark, tables_dir, "search_requests")).select(
+    sr = messages.decode_request_messages(_topic(spark, tables_dir, "search_requests")).select(
         F.lit("search_requests").alias("source"), "reason")
     return (posts.unionByName(pm).unionByName(sr).filter(F.col("reason").isNotNull())
             .groupBy("source", "reason").agg(F.count(F.lit(1)).alias("n")))
@@ -550,7 +559,7 @@ def quarantine_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def dedupe_routed_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per (tracked term, post id) from the decoded post topic; the
     copy kept is the earliest by (ts, partition, offset)."""
-    d = messages.decode_post_messages(_t(spark, tables_dir, "post_messages"))
+    d = messages.decode_post_messages(_topic(spark, tables_dir, "post_messages"))
     posts = d.filter(F.col("reason").isNull() & F.col("id").isNotNull() & F.col("tweet").isNotNull())
     terms = routing.tracked_terms(_t(spark, tables_dir, "tracked_terms")).select("term")
     routed = routing.route_posts(posts, terms, ["id", "ts", "partition", "offset"])

@@ -36,8 +36,8 @@ REPORT_COLUMNS = ["id", "created_at", "tweet", "nlikes", "nretweets", "text_pipe
 def sentiment_report(raw_posts: DataFrame, lemmas: DataFrame, stop_words: DataFrame,
                      lexicon: DataFrame, stop_lang: str = "en") -> DataFrame:
     """Every current post with cleaned text, content-word count and lexicon
-    sentiment, ordered by id.  Null text gives nulls in the four derived
-    columns.
+    sentiment (unordered; ``run_sentiment_report`` returns it ordered by id).
+    Null text gives nulls in the four derived columns.
 
     Plan: one aggregation makes the current posts (hash-partitioned by id);
     the token branch explodes, looks up dictionaries by broadcast joins and
@@ -53,7 +53,7 @@ def sentiment_report(raw_posts: DataFrame, lemmas: DataFrame, stop_words: DataFr
         sentiment_label("sentiment_score").alias("sentiment"),
         F.col("sentiment_score"),
     ).withColumn("text_length", F.when(F.col("tweet").isNotNull(), F.col("text_length_raw"))) \
-     .select(*REPORT_COLUMNS).orderBy("id")
+     .select(*REPORT_COLUMNS)
 
 
 @dataclass
@@ -72,7 +72,10 @@ def run_sentiment_report(spark: SparkSession, raw_posts: DataFrame, lemmas: Data
     """Write the sentiment report to ``out_path`` in one action and audit it.
 
     Input and output counts are observed during the write; the report is
-    then read back from the written files.
+    then read back from the written files and ordered by id.  Sorting the
+    read-back rather than the write keeps the annotation plan to a single
+    pass (a range-partitioned write would run it once more to sample keys);
+    within each written file rows are sorted by id.
     """
     seen_in = Observation("posts_in")
     seen_out = Observation("report_out")
@@ -81,7 +84,7 @@ def run_sentiment_report(spark: SparkSession, raw_posts: DataFrame, lemmas: Data
     report = sentiment_report(raw, lemmas, stop_words, lexicon, stop_lang)
     report = report.observe(seen_out, F.count(F.lit(1)).alias("n_output"),
                             F.count_if(F.col("tweet").isNull()).alias("n_null_text"))
-    report.write.mode("overwrite").parquet(out_path)
+    report.sortWithinPartitions("id").write.mode("overwrite").parquet(out_path)
     m_in, m_out = seen_in.get, seen_out.get
     audit = Audit(n_input=m_in["n_input"], n_rejected=m_in["n_rejected"], n_current=m_out["n_output"],
                   n_null_text=m_out["n_null_text"], n_text=m_out["n_output"] - m_out["n_null_text"],

@@ -52,10 +52,23 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the default parallelism when it arrives in
+    fewer splits than that.
+
+    A Parquet file with one row group is one split however large it is, and
+    the per-row text work before the first shuffle would then run on one
+    core.  Inputs with enough splits (any large table) are left alone, so
+    this adds no shuffle at scale.
+    """
+    want = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(want) if df.rdd.getNumPartitions() < want else df
+
+
 def read_raw_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw posts under the fixed collector schema (extra columns ignored)."""
-    return read_table(spark, tables_dir, "posts").select(
-        *[F.col(f.name).cast(f.dataType).alias(f.name) for f in RAW_POST_SCHEMA.fields])
+    return spread(read_table(spark, tables_dir, "posts").select(
+        *[F.col(f.name).cast(f.dataType).alias(f.name) for f in RAW_POST_SCHEMA.fields]))
 
 
 def parse_digits(c, max_digits: int | None = None) -> Column:

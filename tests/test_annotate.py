@@ -61,15 +61,14 @@ def test_idf_example(spark):
     assert math.isclose(w[(1, "a")], 2 * 0.287682, abs_tol=1e-5)
 
 
-def test_long_form_tf_idf_equals_mllib_vectors(spark, odd):
+def test_long_form_tf_idf_equals_mllib_vectors(spark, odd, tmp_path):
     cur = current_posts(read_raw_posts(spark, odd), ["tweet", "lang"]).filter("tweet is not null")
     f = reports.annotations(cur, lemmas=read_table(spark, odd, "lemmas"),
                             stop_words=read_table(spark, odd, "stop_words"), features=True).select("id", "final")
     v = features.vocabulary(f, size=500)
     tf = features.term_frequency(f, v)
     long_form = {(r.id, r.term_id): r.tf_idf for r in features.tf_idf(tf, features.inverse_doc_frequency(f, v, tf)).collect()}
-    vectors, terms = features.to_vectors(f, v)
-    assert len(terms) == 500
+    vectors = features.to_vectors(f, v, str(tmp_path / "cv"))
     from_vec = {}
     for r in vectors.select("id", "tf_idf_features").collect():
         vec = r.tf_idf_features
