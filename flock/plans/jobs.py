@@ -217,27 +217,34 @@ def vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return features.vocabulary(_features(spark, tables_dir))
 
 
+def _vocabulary_table(spark, f):
+    return materialize(features.vocabulary(f), run_folder(spark, "vocabulary"))
+
+
 def term_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Occurrences of each vocabulary term in each post's feature array."""
     f = _features_table(spark, tables_dir)
-    return features.term_frequency(f, features.vocabulary(f))
+    return features.term_frequency(f, _vocabulary_table(spark, f))
 
 
 def inverse_doc_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """ln((N + 1) / (df + 1)) per vocabulary term."""
     f = _features_table(spark, tables_dir)
-    v = features.vocabulary(f)
+    v = _vocabulary_table(spark, f)
     return features.inverse_doc_frequency(f, v, features.term_frequency(f, v))
 
 
 def tf_idf(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Term counts per post weighted by IDF, not normalised."""
     f = _features_table(spark, tables_dir)
-    v = features.vocabulary(f)
+    v = _vocabulary_table(spark, f)
     tf = features.term_frequency(f, v)
     return features.tf_idf(tf, features.inverse_doc_frequency(f, v, tf))
 
 
 def _fit_topics(spark, d):
     f = _features_table(spark, d)
-    v = materialize(features.vocabulary(f), run_folder(spark, "vocabulary"))
+    v = _vocabulary_table(spark, f)
     vectors = features.to_vectors(f, v, run_folder(spark, "vocabulary_model"))
     vectors = materialize(vectors.select("tf_idf_features"), run_folder(spark, "tf_idf_vectors"))
     model = topics.fit_lda(vectors, k=3, max_iter=10, seed=42)
