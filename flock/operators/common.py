@@ -52,6 +52,12 @@ def number_rows(df: DataFrame, order_cols: list[str], group_cols: list[str] | No
     ranged = (df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
               .withColumn("_pid", F.spark_partition_id())
               .withColumn("_mono", F.monotonically_increasing_id()))
+    # The positions are read twice (counts and the join back).  Two
+    # independent range shuffles could sample different bounds, so the
+    # positions are written once to the shared folder and read from there.
+    from flock.session import run_folder
+
+    ranged = materialize(ranged, run_folder(spark, "row-numbers"))
     counts = (ranged.groupBy(*group_cols, "_pid")
               .agg(F.count(F.lit(1)).alias("_n"), F.min("_mono").alias("_first")))
     w = Window.partitionBy(*group_cols).orderBy("_pid") if group_cols else Window.orderBy("_pid")
