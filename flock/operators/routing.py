@@ -92,12 +92,17 @@ def admit_new_terms(requests: DataFrame, history: DataFrame) -> DataFrame:
     return firsts.join(known, "term", "left_anti")
 
 
-def _substrings(term) -> F.Column:
-    """All distinct non-empty substrings of a string column."""
+def _substrings_of_lengths(term, lengths: list[int]) -> F.Column:
+    """The distinct substrings of ``term`` whose length is one of ``lengths``."""
     n = F.length(term)
-    subs = F.transform(F.sequence(F.lit(1), n), lambda i: F.transform(
-        F.sequence(F.lit(1), n - i + 1), lambda k: F.substring(term, i, k)))
-    return F.array_distinct(F.flatten(subs))
+
+    def starting_at(k: int):
+        return lambda i: F.substring(term, i, k)
+
+    per_len = [F.transform(F.sequence(F.lit(1), F.greatest(n - F.lit(k) + 1, F.lit(1))), starting_at(k))
+               for k in lengths]
+    subs = F.flatten(F.array(*per_len)) if per_len else F.array().cast("array<string>")
+    return F.array_distinct(F.filter(subs, lambda x: F.length(x) > 0))
 
 
 def admit_new_terms_compat(requests: DataFrame, history: DataFrame) -> DataFrame:
@@ -107,18 +112,20 @@ def admit_new_terms_compat(requests: DataFrame, history: DataFrame) -> DataFrame
     not a substring of any history entry nor of any earlier request.
     Containment is transitive, so comparing with all earlier requests equals
     comparing with the admitted ones.  Every earlier or history term is
-    expanded into its substrings, which turns containment into an
-    equi-join; history entries rank before every request.
+    expanded into its substrings of the lengths that requested terms have
+    (a small set of integers), which turns containment into an equi-join
+    linear in term length; history entries rank before every request.
     """
     req = requests.select(F.col("search_str").alias("term"), F.col("offset").alias("seq")) \
         .filter(F.col("term").isNotNull())
     firsts = req.groupBy("term").agg(F.min("seq").alias("seq"))
+    cand = firsts.filter(F.length("term") > 0)
+    lengths = sorted(r[0] for r in cand.select(F.length("term").alias("n")).distinct().collect())
     floor = F.lit(-(2 ** 63)).cast("bigint")
     sources = firsts.unionByName(history.select("term", floor.alias("seq")).filter(F.col("term").isNotNull()))
     earliest = (sources.filter(F.length("term") > 0)
-                .select(F.explode(_substrings(F.col("term"))).alias("sub"), "seq")
+                .select(F.explode(_substrings_of_lengths(F.col("term"), lengths)).alias("sub"), "seq")
                 .groupBy("sub").agg(F.min("seq").alias("_first")))
-    cand = firsts.filter(F.length("term") > 0)
     return (cand.join(earliest, cand["term"] == earliest["sub"], "left")
             .filter(F.col("_first").isNull() | (F.col("_first") >= F.col("seq")))
             .select("term", "seq"))

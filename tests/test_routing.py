@@ -126,3 +126,29 @@ def test_limit_per_term(spark):
     a = sorted((r.rank, r.id) for r in got.filter("term = '#a'").collect())
     assert [x[0] for x in a] == [1, 2, 3, 4, 5] and 7 not in [x[1] for x in a]
     assert got.filter("term = '#c'").count() == 1
+
+
+def test_admit_compat_matches_loop(spark, odd):
+    from flock.sources import messages
+    reqs = messages.accepted(messages.decode_request_messages(read_table(spark, odd, "search_requests")),
+                             ["offset", "ts", "search_str"])
+    hist = read_table(spark, odd, "tracked_terms")
+    got = sorted((r.term, r.seq) for r in routing.admit_new_terms_compat(reqs, hist).collect())
+    history = [r.term for r in hist.collect() if r.term is not None]
+    earlier, expected = [], []
+    for r in sorted(reqs.collect(), key=lambda r: r.offset):
+        t = r.search_str
+        if t is None:
+            continue
+        if t and not any(t in u for u in history + earlier):
+            expected.append((t, r.offset))
+        earlier.append(t)
+    assert got == sorted(expected)
+    plain = sorted((r.term, r.seq) for r in routing.admit_new_terms(reqs, hist).collect())
+    known = {h.strip(" ") for h in history}
+    firsts = {}
+    for r in sorted(reqs.collect(), key=lambda r: r.offset):
+        t = (r.search_str or "").strip(" ")
+        if t and t not in known and t not in firsts:
+            firsts[t] = r.offset
+    assert plain == sorted(firsts.items())
