@@ -43,7 +43,7 @@ def test_admit_new_terms_examples(spark):
     hist = spark.createDataFrame([], "seq long, term string")
     got = routing.admit_new_terms(_requests(spark, ["#A", "#A", "#AB", "#a", ""]), hist)
     assert sorted((r.term, r.seq) for r in got.collect()) == [("#A", 1), ("#AB", 3), ("#a", 4)]
-    reqs = ["#BBB21", "#BBB21", "#BBB", "#bbb21", "", "#BBB21final"]
+    reqs = ["#XYZ21", "#XYZ21", "#XYZ", "#xyz21", "", "#XYZ21final"]
     got = routing.admit_new_terms(_requests(spark, reqs), hist)
     assert sorted(r.seq for r in got.collect()) == [1, 3, 4, 6]
     got = routing.admit_new_terms_compat(_requests(spark, reqs), hist)

@@ -8,7 +8,7 @@ from tests.conftest import one_col
 
 CLEAN_CASES = [
     # (input, legacy result, default result)
-    ("RT @ana_b: Amei o #BBB21!!! https://t.co/x", " amei o bbb ", "amei o bbb"),
+    ("RT @ana_b: Amei o #QRS21!!! https://t.co/x", " amei o qrs ", "amei o qrs"),
     ("top 10 hoje", "top  hoje", "top hoje"),
     ("Câmera", "c mera", "câmera"),
     ("I think", "i th", "i think"),
@@ -30,7 +30,7 @@ def test_clean_text_default_and_compat(spark):
     assert run(spark, tx.clean_text, inputs) == [c[2] for c in CLEAN_CASES]
 
 
-def test_clean_text_contract_example(spark):
+def test_clean_text_hashtag_example(spark):
     got = run(spark, tx.clean_text, ["RT @ana_b: Amei o #XYZ21!!! https://t.co/x"])
     assert got == ["amei o xyz"]
 
