@@ -62,9 +62,9 @@ def remove_links(c, compat: bool = False) -> Column:
     c = F.regexp_replace(_col(c), rf"(?U)http[^{WS}]+", "")
     if compat:
         c = F.regexp_replace(c, rf"(?dU)bit.ly/[^{WS}]+", "")
-        return F.regexp_replace(c, r"^[\[\]link]+|[\[\]link]+$", "")
+        return F.regexp_replace(c, r"^[\[\]link]+|[\[\]link]+\z", "")
     c = F.regexp_replace(c, rf"(?U)bit\.ly/[^{WS}]+", "")
-    return F.regexp_replace(c, r"^\[link\]|\[link\]$", "")
+    return F.regexp_replace(c, r"^\[link\]|\[link\]\z", "")
 
 
 def squeeze_repeats(c) -> Column:

@@ -21,9 +21,9 @@ def approx_distinct(df: DataFrame, group_cols: list[str], value_col: str, out_co
 
     With lg_k = 14 the relative standard error is about 0.8%, and small
     sets are counted exactly (the sketch stores raw entries below a few
-    hundred values).
+    hundred values).  Nulls don't count; a group without other values has 0.
     """
-    return (df.filter(F.col(value_col).isNotNull()).groupBy(*group_cols)
+    return (df.groupBy(*group_cols)
             .agg(F.hll_sketch_estimate(F.hll_sketch_agg(F.col(value_col), lg_k)).alias(out_col)))
 
 

@@ -4,22 +4,27 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 # Dictionaries (lemmas, stop words, lexicon, tagger, terms, vocabulary) are
-# broadcast only when they hold at most this many rows; larger ones take a
-# shuffle join, which adaptive execution may still turn into a broadcast.
+# broadcast only when they hold at most this many rows and bytes; larger ones
+# take a shuffle join, which adaptive execution may still turn into a broadcast.
 BROADCAST_MAX_ROWS = 2_000_000
+BROADCAST_MAX_BYTES = 128 << 20
 
 
-def small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df``.
+def small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """``broadcast(df)`` when it has at most ``max_rows`` rows and ``max_bytes`` bytes, else ``df``.
 
-    The row count is checked with one cheap job (a count over a small
-    dimension table reads only Parquet footers) before the hint is given.
+    One aggregation counts both before the hint is given, so ``df`` should be
+    a table or a materialized result.  Strings and nested values count with
+    their printed length.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    sizes = [F.lit(8) if isinstance(f.dataType, (T.NumericType, T.BooleanType, T.DatetimeType))
+             else F.coalesce(F.octet_length(F.col(f"`{f.name}`").cast("string")), F.lit(0)) for f in df.schema.fields]
+    rows, size = df.agg(F.count(F.lit(1)), F.sum(sum(sizes, F.lit(0).cast("bigint")))).first()
+    return F.broadcast(df) if rows <= max_rows and (size or 0) <= max_bytes else df
 
 
 def materialize(df: DataFrame, path: str) -> DataFrame:

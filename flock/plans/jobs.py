@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from flock.functions import text as tx
@@ -26,7 +27,7 @@ from flock.session import run_folder
 from flock.sources import files, messages
 from flock.sources.posts import (POST_COLUMNS, RAW_POST_COLUMNS, RAW_POST_SCHEMA, current_posts,
                                  format_date, ingest_posts, parse_date, parse_post_id, read_raw_posts,
-                                 read_table, spread, type_posts)
+                                 read_table, rejected_posts, spread, type_posts)
 
 ROUTED_COLUMNS = ["id", "date", "tweet", "user_id", "nlikes", "lang", "fetched_at"]
 FILTER_COLUMNS = ["id", "date", "tweet", "user_id", "nlikes", "lang", "fetched_at"]
@@ -63,7 +64,13 @@ def post_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
               F.count_if(F.col("reject_reason").isNull()).alias("n_output"),
               F.count_if(F.col("reject_reason").isNotNull()).alias("n_rejected"))
      .write.mode("overwrite").partitionBy("status").parquet(out))
-    return spark.read.parquet(f"{out}/status=accepted").select(*POST_COLUMNS)
+    return _accepted(spark, out, typed).select(*POST_COLUMNS)
+
+
+def _accepted(spark: SparkSession, out: str, written: DataFrame) -> DataFrame:
+    """The accepted rows of a folder split by status, also when it has none."""
+    schema = T.StructType([*written.drop("status").schema.fields, T.StructField("status", T.StringType())])
+    return spark.read.schema(schema).parquet(out).filter(F.col("status") == "accepted")
 
 
 def cast_id(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -78,11 +85,22 @@ def drop_null_text(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def merge_post_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Upsert the fetched posts into a post table keyed by id and return it."""
+    """Upsert the fetched posts, month by month, into a post table keyed by id and return it.
+
+    Rows without a usable id go to a rejects folder with their reason.
+    """
     from flock.plans.snapshots import PostTable
 
     table = PostTable(spark, run_folder(spark, "post_table"))
-    table.upsert(ingest_posts(read_raw_posts(spark, tables_dir)))
+    raw = read_raw_posts(spark, tables_dir)
+    rejected_posts(raw).write.parquet(run_folder(spark, "post_table_rejects"))
+    posts = ingest_posts(raw)
+    month = F.date_trunc("month", "fetched_at")
+    months = posts.select(month.alias("m")).distinct().orderBy("m").collect()
+    for (start,) in months:
+        table.upsert(posts.filter(month.eqNullSafe(F.lit(start))))
+    if not months:
+        table.upsert(posts)
     return table.read()
 
 
@@ -259,7 +277,7 @@ def lda_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def topic_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words of fixed term-id lists per topic (ids 15t .. 15t+14 for t < 3)."""
-    v = features.vocabulary(_features(spark, tables_dir))
+    v = _vocabulary_table(spark, _features(spark, tables_dir))
     ids = (v.filter(F.col("term_id") < 45)
            .select(F.floor(F.col("term_id") / 15).cast("int").alias("topic"), "term_id")
            .groupBy("topic").agg(F.array_sort(F.collect_list("term_id")).alias("termIndices")))
@@ -483,14 +501,13 @@ def _requests(spark, d):
 
 def _admit(spark, d, fn, name):
     history = _t(spark, d, "tracked_terms")
-    admitted = fn(_requests(spark, d), history)
+    admitted = materialize(fn(_requests(spark, d), history), run_folder(spark, f"{name}_admitted"))
     out = run_folder(spark, name)
     # The history table: the given history plus the admitted terms, appended.
     history.select("seq", "term", "lang", "since").write.mode("overwrite").parquet(out)
     admitted.select("seq", "term", F.lit(None).cast("string").alias("lang"),
                     F.lit(None).cast("timestamp").alias("since")).write.mode("append").parquet(out)
-    return (spark.read.parquet(out).join(history.select("seq"), "seq", "left_anti")
-            .select("term", "seq"))
+    return admitted.select("term", "seq")
 
 
 def admit_new_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -509,7 +526,7 @@ def decode_post_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = run_folder(spark, "post_messages_decoded")
     d.withColumn("status", F.when(F.col("reason").isNull(), "accepted").otherwise("rejected")) \
         .write.mode("overwrite").partitionBy("status").parquet(out)
-    return spark.read.parquet(f"{out}/status=accepted").select(*messages.DECODED_POST_COLUMNS)
+    return _accepted(spark, out, d).select(*messages.DECODED_POST_COLUMNS)
 
 
 def decode_request_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -517,7 +534,7 @@ def decode_request_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = run_folder(spark, "requests_decoded")
     d.withColumn("status", F.when(F.col("reason").isNull(), "accepted").otherwise("rejected")) \
         .write.mode("overwrite").partitionBy("status").parquet(out)
-    return spark.read.parquet(f"{out}/status=accepted").select("offset", "ts", "search_str")
+    return _accepted(spark, out, d).select("offset", "ts", "search_str")
 
 
 def encode_post_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -587,4 +604,4 @@ def approx_distinct_ngrams(spark: SparkSession, tables_dir: str) -> DataFrame:
     ann = reports.annotations(cur, lemmas=_t(spark, tables_dir, "lemmas"))
     grams = ann.join(cur.select("id", "lang"), "id").select(
         "lang", F.explode_outer(ngram_array("lemmas")).alias("ngram"))
-    return approx.approx_distinct(grams, ["lang"], "ngram", "n_distinct")
+    return approx.approx_distinct(grams.filter("ngram is not null"), ["lang"], "ngram", "n_distinct")

@@ -47,8 +47,7 @@ def checkpoint_root(spark: SparkSession) -> str:
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running flock jobs")
     root = tempfile.mkdtemp(prefix="flock-ckpt-")
     spark.sparkContext.setCheckpointDir(root)
-    spark.conf.set("spark.checkpoint.dir", root)
-    return root
+    return spark.sparkContext.getCheckpointDir()
 
 
 def run_folder(spark: SparkSession, job: str) -> str:

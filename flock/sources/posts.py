@@ -44,7 +44,7 @@ POST_SCHEMA = T.StructType([
 POST_COLUMNS = [f.name for f in POST_SCHEMA.fields]
 
 DATE_FORMAT = "yyyy-MM-dd HH:mm:ss"
-_DATE_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+_DATE_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -77,7 +77,7 @@ def parse_digits(c, max_digits: int | None = None) -> Column:
     Values beyond the signed 64-bit range become null rather than failing.
     """
     t = F.trim(_col(c))
-    shape = r"^[0-9]{1,%d}$" % max_digits if max_digits else r"^[0-9]+$"
+    shape = r"^[0-9]{1,%d}\z" % max_digits if max_digits else r"^[0-9]+\z"
     return F.when(t.rlike(shape), t.try_cast("bigint"))
 
 

@@ -1,5 +1,4 @@
 import os
-import tempfile
 
 import pytest
 
@@ -15,10 +14,6 @@ def data_dir(sf: str) -> str:
 def spark():
     s = build_session("flock-tests", master="local[4]", shuffle_partitions=4)
     s.sparkContext.setLogLevel("ERROR")
-    if not s.conf.get("spark.checkpoint.dir", None):
-        root = tempfile.mkdtemp(prefix="flock-tests-")
-        s.sparkContext.setCheckpointDir(root)
-        s.conf.set("spark.checkpoint.dir", root)
     yield s
 
 
