@@ -4,8 +4,9 @@ One model holds the letter n-grams of texts labelled toxic, the other those of
 ordinary texts.  Both back off to the same shorter n-grams, whose shared
 continuation counts smooth rare expressions: an insult with an unseen ending
 still looks like an insult.  A word's evidence is the difference of its
-length-normalised log-likelihoods under the two models, and a text's score is
-a logistic function of its strongest words and its average.
+length-normalised log-likelihoods under the two models, taken up to the letter
+where it is largest, and a text's score is a logistic function of its strongest
+words and its average.
 """
 
 from __future__ import annotations
@@ -135,7 +136,10 @@ class ToxicityModel:
             sizes = np.diff(np.append(words.starts, len(ratio)))
             total += np.bincount(own, sums, len(texts))
             letters += np.bincount(own, sizes, len(texts))
-            scores = sums / np.maximum(sizes, 4)
+            # The most telling beginning of each word counts: an unseen ending is no evidence against its stem.
+            running = np.cumsum(ratio, dtype=np.float64)
+            ahead = running[words.starts] - ratio[words.starts]
+            scores = (np.maximum.reduceat(running, words.starts) - ahead) / np.maximum(sizes, 4)
             order = np.lexsort((-scores, own))
             rank = np.arange(len(own)) - np.searchsorted(own[order], own[order])
             best = order[rank < STRONGEST]
