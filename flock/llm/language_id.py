@@ -100,16 +100,18 @@ class LanguageModel:
 def fit_language_model(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang",
                        sample_rows: int = SAMPLE_ROWS, dimensions: int = 16, epochs: int = 8,
                        accept: float = 0.99, seed: int = 7) -> LanguageModel:
-    """Train on at most ``sample_rows`` rows with a language, drawn by a hash of their text.
+    """Train on at most ``sample_rows`` rows with a language, drawn at random.
 
     A fifth of the sample is kept back: it sets the temperature that makes
     the probabilities fit the observed accuracy, and the probability above
     which a share ``accept`` of the correct predictions lies.  Rows with a
     null text or language are skipped.  At least one labelled row is needed.
     """
-    rows = (labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
-            .filter("text is not null and lang is not null")
-            .orderBy(F.xxhash64("text", "lang"), "text", "lang").limit(sample_rows).toPandas())
+    known = (labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
+             .filter("text is not null and lang is not null"))
+    # A few more than needed are drawn, so that the limit rarely falls short of its number.
+    share = min(1.0, 1.2 * sample_rows / max(known.count(), 1))
+    rows = known.sample(share, seed).limit(sample_rows).toPandas()
     if rows.empty:
         raise ValueError("no row has a text and a language")
     languages = sorted(rows["lang"].unique())
