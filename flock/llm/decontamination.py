@@ -18,6 +18,7 @@ from flock.session import run_folder
 MASKS = ("1101011", "11100101")
 AROUND = 8  # words compared on either side of the hits
 MIN_WORDS = 10
+MIN_PART_WORDS = 13  # of a passage that goes on differently than the item
 MIN_SIMILARITY = 0.8
 
 
@@ -61,16 +62,21 @@ def _with_overlaps(docs: DataFrame, benchmark: DataFrame, doc_id: str, doc_text:
     longest = max(map(len, MASKS))
     tested = _with_words(keyed.join(small(candidates), "doc", "left"), F.when(F.col("hits").isNotNull(), F.col(doc_text)))
 
-    def overlap(hit: Column) -> Column:
-        begin = F.greatest(hit["first"] - AROUND, -hit["shift"], F.lit(0))
-        end = F.least(hit["last"] + longest + AROUND, F.size(hit["item_words"]), F.size("words") - hit["shift"])
+    def overlap(hit: Column, around: int) -> Column:
+        begin = F.greatest(hit["first"] - around, -hit["shift"], F.lit(0))
+        end = F.least(hit["last"] + longest + around, F.size(hit["item_words"]), F.size("words") - hit["shift"])
         same = F.zip_with(F.slice(hit["item_words"], begin + 1, end - begin),
                           F.slice("words", begin + hit["shift"] + 1, end - begin), lambda a, b: a == b)
         return F.struct(hit["item"].alias("item"), (begin + hit["shift"]).alias("start"), (end - begin).alias("length"),
                         F.size(F.filter(same, lambda x: x)).alias("matched"))
 
-    found = F.filter(F.transform("hits", overlap), lambda x: (x["length"] >= MIN_WORDS) &
-                     (x["matched"] >= MIN_SIMILARITY * x["length"]))
+    def alike(x: Column, words: int) -> Column:
+        return (x["length"] >= words) & (x["matched"] >= MIN_SIMILARITY * x["length"])
+
+    # Where the words around the hits differ, a part of the item may still have been copied.
+    tests = F.transform("hits", lambda hit: F.struct(overlap(hit, AROUND).alias("wide"), overlap(hit, 0).alias("part")))
+    found = F.array_compact(F.transform(tests, lambda x: F.when(alike(x["wide"], MIN_WORDS), x["wide"])
+                                        .when(alike(x["part"], MIN_PART_WORDS), x["part"])))
     return tested.withColumn("overlaps", F.when(F.size(found) > 0, found))
 
 
@@ -79,9 +85,10 @@ def find_benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, id_col: str =
     """One row per document, benchmark item and place where their words agree.
 
     ``start`` and ``length`` count the document's words, ``matched`` those
-    equal in both.  An overlap has at least ``MIN_WORDS`` words, of which a
-    share ``MIN_SIMILARITY`` is equal.  Null and short texts on either side
-    have no overlap; rows equal in id and text give equal rows once each.
+    equal in both.  An overlap has at least ``MIN_WORDS`` words, or
+    ``MIN_PART_WORDS`` if only a part of the item was copied, of which a share
+    ``MIN_SIMILARITY`` is equal.  Null and short texts on either side have no
+    overlap; rows equal in id and text give equal rows once each.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     marked = _with_overlaps(rows, benchmark, "id", "text", item_id_col, item_text_col)
