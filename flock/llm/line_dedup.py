@@ -4,13 +4,16 @@ Each text is cut into chunks at places that its lines choose: a chunk starts
 where the rolling hash over two neighbouring lines is smaller than the hashes
 on both sides.  Inserted or deleted lines move no other boundary, so a block
 that two texts share falls into the same chunks in both, and a chunk always
-has two lines or more, except at a text's ends.
+has two lines or more, except at a text's ends.  A shared block begins and ends
+within a chunk, so the first and the last two lines of longer chunks are looked
+up as well.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from flock.llm.arrays import with_computed
 from flock.operators.common import materialize
@@ -18,7 +21,7 @@ from flock.session import run_folder
 
 
 def _chunks(docs: DataFrame) -> DataFrame:
-    """``id, doc, start, lines, text`` for every chunk of at least two lines with any visible text."""
+    """``id, doc, start, lines, text`` for every chunk with any visible text, and for its first and last two lines."""
     split = with_computed(docs.filter("text is not null"), all_lines=F.split("text", "\n"))
     top = F.array(F.lit((1 << 63) - 1).cast("bigint"))
 
@@ -33,7 +36,13 @@ def _chunks(docs: DataFrame) -> DataFrame:
         (i == 0) | ((i > 1) & (x["own"] < x["before"]) & (x["own"] <= x["after"])), i)))
     cut = with_computed(rolled, starts=starts)
     ends = F.concat(F.expr("slice(starts, 2, size(starts))"), F.array(F.size("all_lines")))
-    found = F.transform(F.zip_with("starts", ends, lambda a, b: F.struct(a.alias("start"), (b - a).alias("lines"))),
+
+    def parts(start: Column, end: Column) -> Column:
+        whole = F.struct(start.alias("start"), (end - start).alias("lines"))
+        edges = [F.struct(at.alias("start"), F.lit(2).alias("lines")) for at in (start, end - 2)]
+        return F.when(end - start > 2, F.array(whole, *edges)).otherwise(F.array(whole))
+
+    found = F.transform(F.flatten(F.zip_with("starts", ends, parts)),
                         lambda c: F.struct(c["start"].alias("start"), c["lines"].alias("lines"), F.array_join(
                             F.slice("all_lines", c["start"] + 1, c["lines"]), "\n").alias("text")))
     return (cut.select("id", "doc", F.inline(found).alias("start", "lines", "text"))
@@ -41,7 +50,7 @@ def _chunks(docs: DataFrame) -> DataFrame:
 
 
 def repeated_chunks(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``doc, start, lines`` for every chunk whose very text an earlier document or place has.
+    """``doc, start, lines`` for every chunk, or edge of one, whose very text an earlier document or place has.
 
     ``doc`` is the hash of a row's id and text (``document_key``), ``start``
     counts lines from 0.  The first place is the one with the smallest id
@@ -75,8 +84,12 @@ def remove_repeated_chunks(docs: DataFrame, id_col: str = "doc_id", text_col: st
     columns = docs.columns
     inner = docs.toDF(*[f"c{i}" for i in range(len(columns))])
     id_, text = f"c{columns.index(id_col)}", f"c{columns.index(text_col)}"
-    gone = (repeated_chunks(inner, id_, text).groupBy("doc")
-            .agg(F.sort_array(F.collect_list(F.struct("start", "lines"))).alias("gone")))
+    # Chunks and their edges overlap: each counts from where those before it end.
+    before = Window.partitionBy("doc").orderBy("start", "lines").rowsBetween(Window.unboundedPreceding, -1)
+    spans = (repeated_chunks(inner, id_, text).withColumn("end", F.col("start") + F.col("lines"))
+             .withColumn("start", F.greatest("start", F.max("end").over(before))).filter("start < end"))
+    gone = (spans.groupBy("doc")
+            .agg(F.sort_array(F.collect_list(F.struct("start", (F.col("end") - F.col("start")).alias("lines")))).alias("gone")))
     marked = inner.withColumn("doc", document_key(id_, text)).join(gone, "doc", "left")
     marked = with_computed(marked, all_lines=F.when(F.col("gone").isNotNull(), F.split(text, "\n")))
     # What stays are the lines between the end of one removed chunk and the start of the next.
