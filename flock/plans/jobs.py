@@ -466,6 +466,49 @@ def term_daily_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sum("nlikes").alias("likes"))
 
 
+def term_cooccurrence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of tracked terms and the number of posts that match both.
+
+    Posts with the same terms are counted together before their terms are paired.
+    """
+    matched = _routed(spark, tables_dir, ["id"]).groupBy("id").agg(F.sort_array(F.collect_set("term")).alias("terms"))
+    kinds = matched.filter(F.size("terms") > 1).groupBy("terms").agg(F.count(F.lit(1)).alias("n"))
+    pairs = (kinds.select("n", "terms", F.explode("terms").alias("term_a"))
+             .select("n", "term_a", F.explode("terms").alias("term_b")).filter("term_a < term_b"))
+    return pairs.groupBy("term_a", "term_b").agg(F.sum("n").alias("n_posts"))
+
+
+def author_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each author's posts, distinct tracked terms and mean lexicon score per UTC day."""
+    day = F.to_date(F.substring(format_date("date"), 1, 10)).alias("day")
+    cur = _current(spark, tables_dir, ROUTED_COLUMNS).filter("user_id is not null and date is not null")
+    scores = annotate_tokens(cur.filter(F.col("tweet").isNotNull()).select("id", "lang", "tweet"),
+                             lexicon=_t(spark, tables_dir, "lexicon")).select("id", "sentiment_score")
+    posts = (cur.select("id", "user_id", day).join(scores, "id", "left").groupBy("user_id", "day")
+             .agg(F.count(F.lit(1)).alias("n_posts"), F.avg("sentiment_score").alias("mean_score")))
+    terms = routing.tracked_terms(_t(spark, tables_dir, "tracked_terms")).select("term")
+    used = (routing.route_posts(cur, terms, ["user_id", "date"]).groupBy("user_id", day)
+            .agg(F.count_distinct("term").alias("n_terms")))
+    return posts.join(used, ["user_id", "day"], "left").select(
+        "user_id", "day", "n_posts", F.coalesce("n_terms", F.lit(0)).cast("bigint").alias("n_terms"), "mean_score")
+
+
+def hashtag_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Posts and authors per hashtag and UTC day, the posts of the day before, and whether the hashtag is tracked."""
+    cur = _current(spark, tables_dir, ROUTED_COLUMNS).filter("tweet is not null and date is not null")
+    found = F.regexp_extract_all("tweet", F.lit(r"(?<![\p{L}\p{Nd}_])#[\p{L}\p{Nd}_]+"), F.lit(0))
+    tags = cur.select("user_id", F.to_date(F.substring(format_date("date"), 1, 10)).alias("day"),
+                      F.explode(F.array_distinct(F.transform(found, F.lower))).alias("hashtag"))
+    daily = tags.groupBy("hashtag", "day").agg(F.count(F.lit(1)).alias("n_posts"), F.count_distinct("user_id").alias("n_users"))
+    last = F.lag(F.struct("day", "n_posts")).over(Window.partitionBy("hashtag").orderBy("day"))
+    terms = routing.tracked_terms(_t(spark, tables_dir, "tracked_terms"))
+    tracked = terms.select(F.lower("term").alias("hashtag"), F.lit(True).alias("is_tracked")).distinct()
+    return daily.withColumn("last", last).join(tracked, "hashtag", "left").select(
+        "hashtag", "day", "n_posts", "n_users",
+        F.when(F.date_add("last.day", 1) == F.col("day"), F.col("last.n_posts")).otherwise(0).alias("n_posts_before"),
+        F.coalesce("is_tracked", F.lit(False)).alias("is_tracked"))
+
+
 def term_sentiment_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     cur = _current(spark, tables_dir, ROUTED_COLUMNS)
     terms = routing.tracked_terms(_t(spark, tables_dir, "tracked_terms")).select("term")
