@@ -8,17 +8,17 @@ first one that fits.
 
 from __future__ import annotations
 
-import base64
 import os
-from collections.abc import Iterator
-from functools import cache
+import re
+from collections.abc import Callable, Iterator
+from functools import cache, lru_cache
 
 import numpy as np
 import pandas as pd
-import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from tokenizers import Tokenizer
 
 from flock.operators.common import materialize
 from flock.session import run_folder
@@ -26,17 +26,32 @@ from flock.session import run_folder
 SEQUENCE_TOKENS = 1024
 SEPARATOR = 0
 DOCS_PER_GROUP = 4000
-VOCABULARY = "byte_bpe_50k.tiktoken"
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+TOKENIZER = "byte_bpe_50k.json"
+# No token of a byte-level BPE reaches over a single space between two words: the space belongs to the second.
+_WORD_START = re.compile(r"(?<=\S)(?= \S)")
+_KEPT_WORDS, _KEPT_LENGTH = 1 << 18, 64
 _BYTES = 4  # of a token id
 
 
 @cache
-def load_encoding(path: str | None = None) -> tiktoken.Encoding:
-    """The byte-level BPE of a rank file; by default ``VOCABULARY`` in the folder TOKENIZER_DIR names."""
-    with open(path or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY), "rb") as lines:
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+def load_encoder(path: str | None = None) -> Callable[[str], bytes]:
+    """A function from a text to its token ids, four bytes each, by default with ``TOKENIZER`` in the folder TOKENIZER_DIR names.
+
+    The tokenizer sees each word once and remembers the ids of frequent short
+    ones.  Names of special tokens within a text are ordinary text.
+    """
+    tokenizer = Tokenizer.from_file(path or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER))
+    tokenizer.encode_special_tokens = True
+
+    def word_ids(word: str) -> bytes:
+        return np.array(tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+
+    frequent = lru_cache(_KEPT_WORDS)(word_ids)
+
+    def encode(text: str) -> bytes:
+        return b"".join([frequent(w) if len(w) <= _KEPT_LENGTH else word_ids(w) for w in _WORD_START.split(text)])
+
+    return encode
 
 
 class FirstFit:
@@ -90,7 +105,7 @@ def pack(lengths: list[int], capacity: int) -> list[list[tuple[int, int, int]]]:
     return sequences
 
 
-def pack_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", vocabulary: str | None = None,
+def pack_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", tokenizer: str | None = None,
                    sequence_tokens: int = SEQUENCE_TOKENS, docs_per_group: int = DOCS_PER_GROUP) -> DataFrame:
     """One row per piece of a document: its id, ``start``, ``length``, ``ids``, ``doc_tokens``, ``sequence_id``, ``offset``.
 
@@ -101,12 +116,12 @@ def pack_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     are packed like any others; further columns are not read.
     """
     spark = docs.sparkSession
+    separator = SEPARATOR.to_bytes(_BYTES, "little")
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoding, before = load_encoding(vocabulary), 0
+        encode_text, before = load_encoder(tokenizer), 0
         for batch in batches:
-            ids = [np.array([*encoding.encode_ordinary(t if isinstance(t, str) else ""), SEPARATOR], "<u4").tobytes()
-                   for t in batch["text"]]
+            ids = [encode_text(t if isinstance(t, str) else "") + separator for t in batch["text"]]
             tokens = np.array([len(x) // _BYTES for x in ids], np.int64)
             blocks = tokens // sequence_tokens
             yield pd.DataFrame({"id": batch["id"], "ids": ids, "doc_tokens": tokens, "blocks": blocks,
