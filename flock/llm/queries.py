@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flock.llm import decontamination, html_text, language_id, line_dedup, packing, passages, simhash, toxicity
+from flock.operators.common import small
 from flock.sources.posts import read_table
 
 TOXIC_FROM = 0.3
@@ -25,7 +26,7 @@ def main_text(spark: SparkSession, tables_dir: str) -> DataFrame:
 def labelled_toxicity_model(spark: SparkSession, docs: DataFrame, tables_dir: str) -> toxicity.ToxicityModel:
     """The toxicity model learnt from those labelled documents that aren't held out."""
     labels = read_table(spark, tables_dir, "labels").select("doc_id", "toxic")
-    known = docs.select("doc_id", "text").filter(~held_out()).join(labels, "doc_id")
+    known = docs.select("doc_id", "text").filter(~held_out()).join(small(labels), "doc_id")
     return toxicity.fit_toxicity_model(known)
 
 
