@@ -1,5 +1,6 @@
 """Operators that judge, extract, pack or fingerprint single texts."""
 
+import os
 import random
 
 import numpy as np
@@ -10,9 +11,18 @@ from flock.llm import html_text, language_id, packing, sketches, toxicity, url_f
 from tests.llm.conftest import prose
 
 
-def test_packing_keeps_every_token_once(spark, odd_docs, no_docs):
-    import os
+def test_words_encode_like_whole_texts():
+    encode = packing.load_encoder()
+    whole = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    whole.encode_special_tokens = True
+    # Random strings of white space, marks and letters, made up for this test.
+    letters, dice = " \t\n\r\x1c\x85\xa0\u3000\u180e'sStrevlm12²é\u0301.,<|>!中👧\0", random.Random(1)
+    texts = ["".join(dice.choices(letters + " " * 15, k=dice.randrange(15))) for _ in range(3000)]
+    for text in [*texts, "a <|endoftext|> b", "a" * 5000, " " * 300]:
+        assert np.frombuffer(encode(text), "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids
+
 
+def test_packing_keeps_every_token_once(spark, odd_docs, no_docs):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     tokenizer.encode_special_tokens = True
     docs = spark.createDataFrame([(i, prose(i, i * 7) + " it's  \n<|endoftext|>") for i in range(120)], "doc_id long, text string")
