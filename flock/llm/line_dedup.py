@@ -1,12 +1,9 @@
 """Removal of repeated blocks of lines.
 
-Each text is cut into chunks at places that its lines choose: a chunk starts
-where the rolling hash over two neighbouring lines is smaller than the hashes
-on both sides.  Inserted or deleted lines move no other boundary, so a block
-that two texts share falls into the same chunks in both, and a chunk always
-has two lines or more, except at a text's ends.  A shared block begins and ends
-within a chunk, so the first and the last two lines of longer chunks are looked
-up as well.
+Every two neighbouring lines are looked up together, and every line of
+``LONG_LINE_WORDS`` words or more by itself.  A block that texts share is thus
+found whole, whatever stands around it.  Shorter single lines stay: alone they
+are no block.  Blank lines count as spacing and go with the line before them.
 """
 
 from __future__ import annotations
@@ -19,55 +16,61 @@ from flock.llm.arrays import with_computed
 from flock.operators.common import materialize
 from flock.session import run_folder
 
+LONG_LINE_WORDS = 50
 
-def _chunks(docs: DataFrame) -> DataFrame:
-    """``id, doc, start, lines, text`` for every chunk with any visible text, and for its first and last two lines."""
+def _blocks(docs: DataFrame) -> DataFrame:
+    """``id, doc, start, end, hash`` for every two neighbouring lines and every long line."""
     split = with_computed(docs.filter("text is not null"), all_lines=F.split("text", "\n"))
-    top = F.array(F.lit((1 << 63) - 1).cast("bigint"))
 
-    def shifted_back(a: str) -> Column:
-        return F.concat(top, F.slice(a, 1, F.size(a) - 1))
+    def is_long(line: Column) -> Column:
+        return (F.length(line) >= 2 * LONG_LINE_WORDS - 1) & (F.size(F.split(F.trim(line), r"\s+")) >= LONG_LINE_WORDS)
 
-    hashed = with_computed(split, hashes=F.transform("all_lines", lambda line: F.xxhash64(line)))
-    rolled = with_computed(hashed, rolling=F.zip_with("hashes", shifted_back("hashes"), lambda a, b: F.xxhash64(a, b)))
-    around = F.arrays_zip(F.col("rolling").alias("own"), shifted_back("rolling").alias("before"),
-                          F.concat(F.expr("slice(rolling, 2, size(rolling))"), top).alias("after"))
-    starts = F.array_compact(F.transform(around, lambda x, i: F.when(
-        (i == 0) | ((i > 1) & (x["own"] < x["before"]) & (x["own"] <= x["after"])), i)))
-    cut = with_computed(rolled, starts=starts)
-    ends = F.concat(F.expr("slice(starts, 2, size(starts))"), F.array(F.size("all_lines")))
+    visible = F.array_compact(F.transform("all_lines", lambda line, at: F.when(_is_visible(line), F.struct(
+        at.alias("at"), F.xxhash64(line).alias("hash"), is_long(line).alias("long")))))
+    lines = with_computed(split.select("id", "doc", "all_lines"), visible=visible, size=F.size("all_lines"))
 
-    def parts(start: Column, end: Column) -> Column:
-        whole = F.struct(start.alias("start"), (end - start).alias("lines"))
-        edges = [F.struct(at.alias("start"), F.lit(2).alias("lines")) for at in (start, end - 2)]
-        return F.when(end - start > 2, F.array(whole, *edges)).otherwise(F.array(whole))
+    def block(first: Column, i: Column, n: int) -> Column:
+        hashes = [first["hash"], *[F.get("visible", i + k)["hash"] for k in range(1, n)]]
+        end = F.coalesce(F.get("visible", i + n)["at"], F.col("size"))
+        return F.struct(first["at"].alias("start"), end.alias("end"), F.xxhash64(*hashes).alias("hash"))
 
-    found = F.transform(F.flatten(F.zip_with("starts", ends, parts)),
-                        lambda c: F.struct(c["start"].alias("start"), c["lines"].alias("lines"), F.array_join(
-                            F.slice("all_lines", c["start"] + 1, c["lines"]), "\n").alias("text")))
-    return (cut.select("id", "doc", F.inline(found).alias("start", "lines", "text"))
-            .filter("lines > 1 and text rlike '[^\\\\s]'"))
+    found = F.transform("visible", lambda x, i: F.array(F.when(x["long"], block(x, i, 1)),
+                                                        F.when(i + 1 < F.size("visible"), block(x, i, 2))))
+    return lines.select("id", "doc", F.inline(F.array_compact(F.flatten(found))))
+
+
+def _is_visible(line: Column) -> Column:
+    return line.rlike(r"\S")
 
 
 def repeated_chunks(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``doc, start, lines`` for every chunk, or edge of one, whose very text an earlier document or place has.
+    """``doc, start, lines`` for every two lines, or long line, whose very text an earlier document or place has.
 
     ``doc`` is the hash of a row's id and text (``document_key``), ``start``
     counts lines from 0.  The first place is the one with the smallest id
-    (null ids last), then the smallest ``doc`` and ``start``.  Hashes only
-    find the candidates; their texts are compared byte by byte.
+    (null ids last), then the smallest ``doc`` and ``start``; lines that a
+    block shares with its own first place don't count.  Hashes only find the
+    candidates; their texts are compared byte by byte.
     """
+    spark = docs.sparkSession
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), document_key(id_col, text_col).alias("doc"))
-    chunks = _chunks(rows).withColumn("hash", F.xxhash64("text"))
-    place = F.struct(F.col("id").isNull().alias("none"), "id", "doc", "start")
-    seen = (chunks.groupBy("hash").agg(F.min(place).alias("first"), F.max(place).alias("last"))
+    place = F.struct(F.col("id").isNull().alias("none"), "id", "doc", "start", "end")
+    blocks = _blocks(rows)
+    seen = (blocks.groupBy("hash").agg(F.min(place).alias("first"), F.max(place).alias("last"))
             .filter("first <> last").drop("last"))
-    repeated = (chunks.join(seen, "hash")
-                .select("hash", "doc", "start", "lines", "text", (place == F.col("first")).alias("is_first")))
-    repeated = materialize(repeated, run_folder(docs.sparkSession, "line-chunks"))
+    # Texts are fetched for the candidates only.
+    own_first = F.when(F.col("doc") == F.col("first.doc"), F.col("first.end"))
+    wanted = (blocks.join(seen, "hash")
+              .select("doc", F.struct("hash", "start", "end", F.greatest("start", own_first).alias("from"),
+                                      (place == F.col("first")).alias("is_first")).alias("block"))
+              .groupBy("doc").agg(F.collect_set("block").alias("blocks")))
+    split = with_computed(rows.select("doc", "text").join(wanted, "doc"), all_lines=F.split("text", "\n"))
+    texts = F.transform("blocks", lambda b: F.struct(b.alias("block"), F.array_join(F.filter(
+        F.slice("all_lines", b["start"] + 1, b["end"] - b["start"]), _is_visible), "\n").alias("text")))
+    repeated = materialize(split.select("doc", F.inline(texts)).select("doc", "block.*", "text"), run_folder(spark, "line-blocks"))
     firsts = repeated.filter("is_first").select("hash", F.col("text").alias("first_text")).dropDuplicates(["hash"])
-    return (repeated.filter("not is_first").join(firsts, "hash").filter("text = first_text")
-            .select("doc", "start", "lines").distinct())
+    return (repeated.filter("not is_first and from < end").join(firsts, "hash").filter("text = first_text")
+            .select("doc", F.col("from").alias("start"), (F.col("end") - F.col("from")).alias("lines")).distinct())
 
 
 def document_key(id_col: str, text_col: str) -> Column:
@@ -76,7 +79,7 @@ def document_key(id_col: str, text_col: str) -> Column:
 
 
 def remove_repeated_chunks(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with every repeated chunk cut out of its texts but for its first occurrence.
+    """``docs`` with every repeated block cut out of its texts but for its first occurrence.
 
     All rows and columns stay.  A text whose lines all go becomes empty, null
     stays null, and rows that are equal in id and text keep equal texts.
@@ -84,7 +87,7 @@ def remove_repeated_chunks(docs: DataFrame, id_col: str = "doc_id", text_col: st
     columns = docs.columns
     inner = docs.toDF(*[f"c{i}" for i in range(len(columns))])
     id_, text = f"c{columns.index(id_col)}", f"c{columns.index(text_col)}"
-    # Chunks and their edges overlap: each counts from where those before it end.
+    # Blocks overlap: each counts from where those before it end.
     before = Window.partitionBy("doc").orderBy("start", "lines").rowsBetween(Window.unboundedPreceding, -1)
     spans = (repeated_chunks(inner, id_, text).withColumn("end", F.col("start") + F.col("lines"))
              .withColumn("start", F.greatest("start", F.max("end").over(before))).filter("start < end"))
@@ -92,7 +95,7 @@ def remove_repeated_chunks(docs: DataFrame, id_col: str = "doc_id", text_col: st
             .agg(F.sort_array(F.collect_list(F.struct("start", (F.col("end") - F.col("start")).alias("lines")))).alias("gone")))
     marked = inner.withColumn("doc", document_key(id_, text)).join(gone, "doc", "left")
     marked = with_computed(marked, all_lines=F.when(F.col("gone").isNotNull(), F.split(text, "\n")))
-    # What stays are the lines between the end of one removed chunk and the start of the next.
+    # What stays are the lines between the end of one removed block and the start of the next.
     ends = F.concat(F.array(F.lit(0)), F.transform("gone", lambda c: c["start"] + c["lines"]))
     starts = F.concat(F.transform("gone", lambda c: c["start"]), F.array(F.size("all_lines")))
     kept = F.flatten(F.zip_with(ends, starts, lambda a, b: F.slice("all_lines", a + 1, b - a)))
