@@ -24,10 +24,11 @@ MIN_PAGES = 5
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q ruby rb rp rt rtc s "
              "samp small span strike strong sub sup time tt u var wbr br".split())
-NEVER_TEXT = set("head script style noscript template nav footer aside form button select textarea iframe svg object "
+NEVER_TEXT = set("head script style noscript template nav footer aside button select textarea iframe svg object "
                  "audio video canvas dialog menu".split())
 PROSE = set("p h1 h2 h3 h4 h5 h6 blockquote pre li".split())
 ARTICLE = {"article", "main"}
+WHOLE_PAGE = ARTICLE | {"html", "body"}
 # Parts of class names, ids and roles that name what surrounds an article.
 SURROUNDINGS = set("ad ads advert advertisement sponsor sponsored promo banner nav navbar navigation menu breadcrumb "
                    "breadcrumbs footer sidebar aside complementary cookie cookies consent notice alert popup modal overlay "
@@ -45,16 +46,17 @@ _MASK = (1 << 64) - 1
 
 
 class _Element:
-    __slots__ = ("tag", "parent", "hash", "chars", "heading", "plain", "outside", "page_head", "article")
+    __slots__ = ("tag", "parent", "hash", "chars", "headings", "plain", "never_text", "surrounds", "page_head", "article")
 
     def __init__(self, tag: str, parent: _Element | None, names: set[str]) -> None:
         self.tag, self.parent = tag, parent
         self.hash = xxhash.xxh64_intdigest(tag)
-        self.chars, self.heading = 0, tag == "h1"
+        self.chars, self.headings = 0, int(tag == "h1")
         self.plain = tag in PROSE and not names or tag in INLINE
-        self.outside = tag in NEVER_TEXT or bool(names & SURROUNDINGS)
+        self.never_text = tag in NEVER_TEXT
+        self.surrounds = tag == "form" or bool(names & SURROUNDINGS)
         self.page_head = tag == "header" or bool(names & PAGE_HEADS)
-        self.article = tag in ARTICLE and not self.outside
+        self.article = tag in ARTICLE
 
 
 class _Page:
@@ -85,7 +87,7 @@ class _Page:
         parent = self.open[-1]
         parent.hash = (parent.hash * 31 + done.hash) & _MASK
         parent.chars += done.chars
-        parent.heading |= done.heading
+        parent.headings += done.headings
 
     def _end_through(self, tag: str, within: set[str]) -> None:
         for i in range(len(self.open) - 1, 0, -1):
@@ -132,7 +134,8 @@ def _article_parts(page: _Page, template: set[int]) -> dict[_Element, bool]:
     for e in page.elements[1:]:
         if e.parent in inside:
             within = inside[e.parent] or e.article
-            if not (e.outside or (e.page_head and not within and not e.heading) or
+            by_name = e.surrounds or (e.page_head and not within and not e.headings)
+            if not (e.never_text or (by_name and not _holds_content(page, e)) or
                     (_signed(e.hash) in template and _may_be_template(page, e, within))):
                 inside[e] = within
     if any(inside.get(e) for e, _, text in page.texts if text.strip()):
@@ -140,9 +143,14 @@ def _article_parts(page: _Page, template: set[int]) -> dict[_Element, bool]:
     return inside
 
 
+def _holds_content(page: _Page, e: _Element) -> bool:
+    """Whether an element is the page, an article, or around the headline or most of the text, whatever its name says."""
+    return e.tag in WHOLE_PAGE or 0 < page.root.headings == e.headings or e.chars > page.root.chars / 2
+
+
 def _may_be_template(page: _Page, e: _Element, within_article: bool) -> bool:
     """An article's own prose, its heading and the bulk of a page are not template, however often they recur."""
-    return 0 < e.chars <= page.root.chars / 2 and not e.heading and not (within_article and e.plain)
+    return 0 < e.chars <= page.root.chars / 2 and not e.headings and not (within_article and e.plain)
 
 
 def _signed(value: int) -> int:

@@ -101,6 +101,15 @@ def test_main_text_leaves_out_what_surrounds_it(spark):
     assert got[23] == "cut" and got[24] == "deep"
 
 
+def test_names_of_outer_elements_do_not_empty_a_page():
+    # Made-up pages whose outer elements have names or tags that else mark what surrounds an article.
+    text = "<h1>Head</h1><p>The whole story, told at length</p>"
+    for outer in ("body class='has-sidebar'", "article class='post has-comments'", "div id=social-science", "form", "body class=has-header"):
+        page = f"<html><{outer}>{text}<div class=sidebar>aside</div></{outer.split()[0]}></html>"
+        assert html_text.main_text(page, set()) == "Head\nThe whole story, told at length", outer
+    assert html_text.main_text("<h1>Head</h1><div id=social-science><p>The whole story</p></div>", set()) == "Head\nThe whole story"
+
+
 def test_captures_are_judged_by_the_list_of_their_day(spark):
     log = [("bad.example", True, "2024-01-10"), ("bad.example", False, "2024-02-10"), ("bad.example", True, "2024-03-10"),
            ("http://ok.example/ads/", True, "2024-01-01"), (None, True, "2024-01-01"), ("x.example", None, "2024-01-01"),
