@@ -3,7 +3,8 @@
 Navigation, forms and the like are known by their tags and class names.  What
 else belongs to a site's template is found in the data: every element's
 subtree is hashed, the hashes are counted per host, and subtrees that recur on
-many of a host's pages are deleted.
+a good share of a host's pages are deleted.  Prose, table cells and list parts
+recur by chance or by quotation, so they only go with what surrounds them.
 """
 
 from __future__ import annotations
@@ -21,12 +22,14 @@ from flock.operators.common import materialize, small
 from flock.session import run_folder
 
 MIN_PAGES = 5
+MIN_SHARE = 0.1  # of a host's pages
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q ruby rb rp rt rtc s "
              "samp small span strike strong sub sup time tt u var wbr br".split())
 NEVER_TEXT = set("head script style noscript template nav footer aside button select textarea iframe svg object "
                  "audio video canvas dialog menu".split())
 PROSE = set("p h1 h2 h3 h4 h5 h6 blockquote pre li".split())
+CONTENT = PROSE | INLINE | set("td th tr thead tbody tfoot caption dt dd figure figcaption".split())
 ARTICLE = {"article", "main"}
 WHOLE_PAGE = ARTICLE | {"html", "body"}
 # Parts of class names, ids and roles that name what surrounds an article.
@@ -46,13 +49,12 @@ _MASK = (1 << 64) - 1
 
 
 class _Element:
-    __slots__ = ("tag", "parent", "hash", "chars", "headings", "plain", "never_text", "surrounds", "page_head", "article")
+    __slots__ = ("tag", "parent", "hash", "chars", "headings", "never_text", "surrounds", "page_head", "article")
 
     def __init__(self, tag: str, parent: _Element | None, names: set[str]) -> None:
         self.tag, self.parent = tag, parent
         self.hash = xxhash.xxh64_intdigest(tag)
         self.chars, self.headings = 0, int(tag == "h1")
-        self.plain = tag in PROSE and not names or tag in INLINE
         self.never_text = tag in NEVER_TEXT
         self.surrounds = tag == "form" or bool(names & SURROUNDINGS)
         self.page_head = tag == "header" or bool(names & PAGE_HEADS)
@@ -136,7 +138,7 @@ def _article_parts(page: _Page, template: set[int]) -> dict[_Element, bool]:
             within = inside[e.parent] or e.article
             by_name = e.surrounds or (e.page_head and not within and not e.headings)
             if not (e.never_text or (by_name and not _holds_content(page, e)) or
-                    (_signed(e.hash) in template and _may_be_template(page, e, within))):
+                    (_signed(e.hash) in template and _may_be_template(page, e))):
                 inside[e] = within
     if any(inside.get(e) for e, _, text in page.texts if text.strip()):
         return {e: True for e, within in inside.items() if within}
@@ -148,9 +150,9 @@ def _holds_content(page: _Page, e: _Element) -> bool:
     return e.tag in WHOLE_PAGE or 0 < page.root.headings == e.headings or e.chars > page.root.chars / 2
 
 
-def _may_be_template(page: _Page, e: _Element, within_article: bool) -> bool:
-    """An article's own prose, its heading and the bulk of a page are not template, however often they recur."""
-    return 0 < e.chars <= page.root.chars / 2 and not e.headings and not (within_article and e.plain)
+def _may_be_template(page: _Page, e: _Element) -> bool:
+    """Prose, parts of tables and lists, the headline and the bulk of a page are not template, however often they recur."""
+    return 0 < e.chars <= page.root.chars / 2 and not e.headings and e.tag not in CONTENT
 
 
 def _signed(value: int) -> int:
@@ -162,7 +164,7 @@ def subtree_hashes(html: str | None) -> list[int]:
     page = _Page(html or "")
     inside = _article_parts(page, set())
     return sorted({_signed(e.hash) for e in page.elements[1:]
-                   if e in inside and _may_be_template(page, e, inside[e]) and e.tag not in INLINE})
+                   if e in inside and _may_be_template(page, e)})
 
 
 def main_text(html: str | None, template: set[int]) -> str:
@@ -178,11 +180,11 @@ def main_text(html: str | None, template: set[int]) -> str:
 
 
 def extract_main_text(pages: DataFrame, url_col: str = "url", html_col: str = "html", text_col: str = "text",
-                      min_pages: int = MIN_PAGES) -> DataFrame:
+                      min_pages: int = MIN_PAGES, min_share: float = MIN_SHARE) -> DataFrame:
     """``pages`` with the column ``text_col`` in place of the html.
 
     A subtree is template if at least ``min_pages`` different pages of a host
-    have it; exact copies of a page count once.  Pages without a readable url
+    and a share ``min_share`` of them have it; exact copies of a page count once.  Pages without a readable url
     count as one host.  Null and empty html give an empty text; an existing
     column named ``text_col`` is replaced.
     """
@@ -203,7 +205,9 @@ def extract_main_text(pages: DataFrame, url_col: str = "url", html_col: str = "h
     found = (keyed.select("_host", "_page", subtrees(html_col).alias("subtrees")).dropDuplicates(["_host", "_page"]))
     found = materialize(found, run_folder(pages.sparkSession, "subtrees"))
     each = found.select("_host", "_page", F.explode("subtrees").alias("subtree"))
-    common = each.groupBy("_host", "subtree").agg(F.count("*").alias("n")).filter(F.col("n") >= min_pages).drop("n")
+    sizes = found.groupBy("_host").agg((F.count("*") * min_share).alias("least")).filter(F.col("least") > min_pages)
+    common = (each.groupBy("_host", "subtree").agg(F.count("*").alias("n")).filter(F.col("n") >= min_pages)
+              .join(small(sizes), "_host", "left").filter("least is null or n >= least").select("_host", "subtree"))
     marks = materialize(each.join(common, ["_host", "subtree"]).groupBy("_host", "_page")
                         .agg(F.collect_set("subtree").alias("_template")), run_folder(pages.sparkSession, "templates"))
     cleaned = keyed.join(small(marks), ["_host", "_page"], "left").withColumn(text_col, texts(html_col, "_template"))

@@ -101,6 +101,16 @@ def test_main_text_leaves_out_what_surrounds_it(spark):
     assert got[23] == "cut" and got[24] == "deep"
 
 
+def test_content_that_recurs_by_chance_stays(spark):
+    # Made-up pages of one host: a box on all of them, a remark on few, and cells and paragraphs that recur.
+    page = ("<body><p>Story {0} goes on for quite a while, as stories do</p><p>To be continued</p><table><tr><td>10</td><td>{0}</td></tr></table>"
+            "{1}<div><span>Read it on paper</span></div>")
+    rows = [(i, f"http://a.example/{i}", page.format(i, "<div class=note>Seen twice</div>" if i < 6 else "")) for i in range(80)]
+    got = {r.page_id: r.text for r in html_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    story = "Story {0} goes on for quite a while, as stories do\nTo be continued\n10\n{0}"
+    assert got[3] == story.format(3) + "\nSeen twice" and got[70] == story.format(70)
+
+
 def test_names_of_outer_elements_do_not_empty_a_page():
     # Made-up pages whose outer elements have names or tags that else mark what surrounds an article.
     text = "<h1>Head</h1><p>The whole story, told at length</p>"
