@@ -20,6 +20,7 @@ AROUND = 8  # words compared on either side of the hits
 MIN_WORDS = 10
 MIN_PART_WORDS = 13  # of a passage that goes on differently than the item
 MIN_SIMILARITY = 0.8
+PARTS = "array<struct<start:int,length:int,matched:int>>"
 
 
 def _with_words(df: DataFrame, text: str | Column) -> DataFrame:
@@ -53,30 +54,66 @@ def _candidates(docs: DataFrame, items: DataFrame) -> DataFrame:
     return aligned.groupBy("doc").agg(F.collect_list(F.struct("item", "shift", "first", "last", "item_words")).alias("hits"))
 
 
+def _parts(same: Column) -> Column:
+    """The runs of at least ``MIN_PART_WORDS`` words of which a share ``MIN_SIMILARITY`` is equal.
+
+    An unequal word costs as much as the equal ones that make up for it; a run
+    ends with its last equal word before the balance falls below zero.
+    """
+    cost = round(MIN_SIMILARITY / (1 - MIN_SIMILARITY))
+
+    def state(at: Column, start: Column, balance: Column, equal: Column, length: Column, matched: Column, parts: Column) -> Column:
+        numbers = {"at": at, "start": start, "balance": balance, "equal": equal, "length": length, "matched": matched}
+        return F.struct(*[c.cast("int").alias(name) for name, c in numbers.items()], parts.alias("parts"))
+
+    def closed(s: Column) -> Column:
+        run = F.struct(s["start"].alias("start"), s["length"].alias("length"), s["matched"].alias("matched"))
+        return F.when(s["length"] >= MIN_PART_WORDS, F.concat(s["parts"], F.array(run))).otherwise(s["parts"])
+
+    def step(s: Column, equal: Column) -> Column:
+        at, count = s["at"] + 1, s["equal"] + 1
+        return (F.when(equal, state(at, s["start"], s["balance"] + 1, count, at - s["start"], count, s["parts"]))
+                .when(s["balance"] >= cost, state(at, s["start"], s["balance"] - cost, s["equal"], s["length"], s["matched"], s["parts"]))
+                .otherwise(state(at, at, *[F.lit(0)] * 4, closed(s))))
+
+    return F.aggregate(same, state(*[F.lit(0)] * 6, F.array().cast(PARTS)), step, closed)
+
+
 def _with_overlaps(docs: DataFrame, benchmark: DataFrame, doc_id: str, doc_text: str, item_id: str, item_text: str) -> DataFrame:
     """``docs`` with ``overlaps``: an array of ``item, start, length, matched`` (null if there is none)."""
     keyed = docs.withColumn("doc", F.xxhash64(F.col(doc_id), F.lit("/"), F.col(doc_text)))
     items = _with_words(benchmark.select(F.col(item_id).alias("item"), F.col(item_text).alias("text")).distinct(), "text")
     candidates = materialize(_candidates(_with_words(keyed.select("doc", F.col(doc_text).alias("text")), "text"), items),
                              run_folder(docs.sparkSession, "benchmark-candidates"))
-    longest = max(map(len, MASKS))
+    longest, item_type = max(map(len, MASKS)), items.schema["item"].dataType.simpleString()
     tested = _with_words(keyed.join(small(candidates), "doc", "left"), F.when(F.col("hits").isNotNull(), F.col(doc_text)))
 
-    def overlap(hit: Column, around: int) -> Column:
+    def compared(hit: Column, around: int) -> Column:
         begin = F.greatest(hit["first"] - around, -hit["shift"], F.lit(0))
         end = F.least(hit["last"] + longest + around, F.size(hit["item_words"]), F.size("words") - hit["shift"])
         same = F.zip_with(F.slice(hit["item_words"], begin + 1, end - begin),
                           F.slice("words", begin + hit["shift"] + 1, end - begin), lambda a, b: a == b)
-        return F.struct(hit["item"].alias("item"), (begin + hit["shift"]).alias("start"), (end - begin).alias("length"),
-                        F.size(F.filter(same, lambda x: x)).alias("matched"))
+        return F.struct(hit["item"].alias("item"), (begin + hit["shift"]).cast("int").alias("start"), same.alias("same"))
+
+    def overlap(x: Column) -> Column:
+        return F.struct(x["item"].alias("item"), x["start"].alias("start"), F.size(x["same"]).alias("length"),
+                        F.size(F.filter(x["same"], lambda same: same)).alias("matched"))
 
     def alike(x: Column, words: int) -> Column:
         return (x["length"] >= words) & (x["matched"] >= MIN_SIMILARITY * x["length"])
 
     # Where the words around the hits differ, a part of the item may still have been copied.
-    tests = F.transform("hits", lambda hit: F.struct(overlap(hit, AROUND).alias("wide"), overlap(hit, 0).alias("part")))
-    found = F.array_compact(F.transform(tests, lambda x: F.when(alike(x["wide"], MIN_WORDS), x["wide"])
-                                        .when(alike(x["part"], MIN_PART_WORDS), x["part"])))
+    # There may be several such parts, with other words between them.
+    words_compared = F.transform("hits", lambda hit: F.struct(compared(hit, AROUND).alias("around"), compared(hit, 0).alias("hits")))
+    tests = F.transform(words_compared, lambda x: F.struct(overlap(x["around"]).alias("wide"), overlap(x["hits"]).alias("part"),
+                                                           x["around"]["same"].alias("same")))
+    found = F.flatten(F.transform(tests, lambda x: F.when(alike(x["wide"], MIN_WORDS), F.array(x["wide"]))
+                                  .when(alike(x["part"], MIN_PART_WORDS), F.array(x["part"]))
+                                  .when(x["wide"]["matched"] >= MIN_SIMILARITY * MIN_PART_WORDS, F.transform(
+                                      _parts(x["same"]), lambda part: F.struct(
+                                          x["wide"]["item"].alias("item"), (x["wide"]["start"] + part["start"]).alias("start"),
+                                          part["length"].alias("length"), part["matched"].alias("matched"))))
+                                  .otherwise(F.array().cast(PARTS.replace("struct<", "struct<item:" + item_type + ",")))))
     return tested.withColumn("overlaps", F.when(F.size(found) > 0, found))
 
 
