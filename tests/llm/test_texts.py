@@ -86,6 +86,17 @@ def test_sketches_merge_and_contain(spark, odd_docs):
     assert all(isinstance(r.f, str) for r in rows) and len({r.f for r in rows if r.doc_id == 4}) == 1
 
 
+def test_short_texts_have_telling_sketches():
+    texts = [prose(i, n) for i, n in enumerate([1, 2, 3, 5, 8, 20, 100, 400] * 20)]
+    prints = [sketches.encode(sketches.sketch(t)) for t in texts]
+    assert all(prints) and len(set(prints)) == len(set(texts))
+    short, longer = prose(7, 12), prose(8, 12)
+    one, both = (sketches.encode(sketches.sketch(t)) for t in (short, f"{short} {longer}"))
+    assert sketches.containment(one, both) == 1 and 0.2 < sketches.containment(both, one) < 0.8
+    parts = [sketches.sketch(prose(9, 300)), sketches.sketch(short)]
+    assert sketches.containment(sketches.encode(parts[0]), sketches.merge(map(sketches.encode, parts))) == 1
+
+
 def test_main_text_leaves_out_what_surrounds_it(spark):
     # Made-up pages: one box without a telling name recurs on all pages of the first host.
     box = "<div><span>Read it on paper</span><p>Every week at home</p></div>"
