@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flock.llm import decontamination, html_text, language_id, line_dedup, packing, passages, simhash, toxicity
+from flock.llm import (decontamination, html_text, language_id, line_dedup, packing, passages, phrases, secrets, simhash,
+                       toxicity, whitening)
 from flock.operators.common import small
-from flock.sources.posts import read_table
+from flock.sources.posts import read_table, spread
 
 TOXIC_FROM = 0.3
 
@@ -73,3 +74,30 @@ def benchmark_overlaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where documents repeat benchmark items, substituted words included."""
     return decontamination.find_benchmark_overlaps(read_table(spark, tables_dir, "documents"),
                                                    read_table(spark, tables_dir, "benchmark"))
+
+
+def collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each language's phrases of two to five words that stand together far more often than chance has it."""
+    return phrases.find_collocations(read_table(spark, tables_dir, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every usable embedding on the 32 leading components, scaled to unit variance."""
+    fixed = whitening.fixed_point("embedding", scale=64, offset=1_000_000)
+    vectors = read_table(spark, tables_dir, "embeddings").select("vec_id", fixed.alias("vector"))
+    return whitening.whiten(vectors, "vec_id").withColumnRenamed("id", "vec_id")
+
+
+def credential_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where every document holds credentials, also encoded ones, with a checksum of those that stand in plain text."""
+    found = spread(read_table(spark, tables_dir, "documents")).select("doc_id", secrets.find_secrets("text").alias("found"))
+    plain = F.filter("found", lambda s: s["layer"] == 0)
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(plain, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    def joined(spans: str | Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    return found.select("doc_id", *[count(kind) for kind in secrets.KINDS], F.sha2(joined(plain), 256).alias("base_sha256"),
+                        joined("found").alias("spans"))
