@@ -36,7 +36,7 @@ PIECE_ENDS = ".,;:!?\n\x0b\x0c\r"
 SPACES = " \t"
 
 FILTER_BITS = 27  # the table of frequent phrases has 2 ** 27 bits, 16 MB
-CHUNK_BYTES = 32 << 20  # text that a task counts at a time; a longer text is a chunk of its own
+CHUNK_BYTES = 8 << 20  # text that a task counts at a time; a longer text is a chunk of its own
 # Stripes of phrases with more than this share of all words are merged in several parts.
 WIDE_SHARE = 1e-4
 WIDE_PARTS = 64
