@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -70,3 +70,18 @@ def hash_sample(df: DataFrame, key_cols: list[str], fraction: float, seed: int)
     """
     u = F.pmod(F.xxhash64(F.lit(seed), *[F.col(c) for c in key_cols]), F.lit(1 << 53)) / F.lit(float(1 << 53))
     return df.filter(u < F.lit(fraction))
+
+
+def quantile_summaries(df: DataFrame, keys: list[str], value: str, k: int = 4096) -> DataFrame:
+    """``*keys, n, sketch``: the number of values per key and a KLL sketch of them.
+
+    Sketches combine into those of longer spans (``merge_summaries``) without
+    reading the values again.  With k = 4096 a quantile's rank is off by about
+    0.13 % of the values at most (99 % confidence), however many there are.
+    """
+    return df.groupBy(*keys).agg(F.count(value).alias("n"), F.kll_sketch_agg_bigint(value, k).alias("sketch"))
+
+
+def merge_summaries(summaries: DataFrame, keys: list[str | Column], k: int = 4096) -> DataFrame:
+    """The summaries of larger groups, from those of their parts."""
+    return summaries.groupBy(*keys).agg(F.sum("n").alias("n"), F.kll_merge_agg_bigint("sketch", k).alias("sketch"))

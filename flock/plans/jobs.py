@@ -19,7 +19,7 @@ from flock.functions import text as tx
 from flock.functions.match import matches_term
 from flock.functions.tokens import ngrams as ngram_array
 from flock.functions.tokens import normalize_tokens, tokenize
-from flock.operators import approx, features, relational, routing, sentiment, topics
+from flock.operators import approx, features, influence, relational, routing, sentiment, topics
 from flock.operators.common import materialize
 from flock.operators.annotate import annotate_tokens, fit_pos_tagger, sentiment_label
 from flock.plans import reports
@@ -260,15 +260,58 @@ def tf_idf(spark: SparkSession, tables_dir: str) -> DataFrame:
     return features.tf_idf(tf, features.inverse_doc_frequency(f, v, tf))
 
 
-def _fit_topics(spark, d):
+def _topic_model(spark, d):
+    """The fitted model, the posts' vectors and the vocabulary."""
     f = _features_table(spark, d)
     v = _vocabulary_table(spark, f)
     vectors = features.to_vectors(f, v, run_folder(spark, "vocabulary_model"))
-    vectors = materialize(vectors.select("tf_idf_features"), run_folder(spark, "tf_idf_vectors"))
-    model = topics.fit_lda(vectors, k=3, max_iter=10, seed=42)
+    vectors = materialize(vectors.select("id", "tf_idf_features"), run_folder(spark, "tf_idf_vectors"))
+    return topics.fit_lda(vectors, k=3, max_iter=10, seed=42), vectors, v
+
+
+def _fit_topics(spark, d):
+    model, _, v = _topic_model(spark, d)
     return topics.describe_topics(model, 15), v
 
 
+def _post_topics(spark, d):
+    """Each post's topic, and the topics with their words, both written from one model."""
+    model, vectors, v = _topic_model(spark, d)
+    root = run_folder(spark, "post_topics")
+    words = materialize(topics.topic_words(topics.describe_topics(model, 15), v), f"{root}/topics")
+    return materialize(topics.assign_topics(model, vectors), f"{root}/posts"), words
+
+
+def post_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every post's shares of the three topics and its main one; the topics' words are written beside them."""
+    return _post_topics(spark, tables_dir)[0].select("id", "topic", "topic_weights")
+
+
+def weekly_topic_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Posts and their sentiment per week and topic; each week has all three topics."""
+    posts, words = _post_topics(spark, tables_dir)
+    dates = _current(spark, tables_dir, ["date"]).filter("date is not null").select("id", "date")
+    rated = materialize(posts.filter("topic is not null").join(lexicon_sentiment(spark, tables_dir), "id").join(dates, "id")
+                        .select("id", "topic", "sentiment", "sentiment_score", _monday("date").alias("week")),
+                        run_folder(spark, "rated_topics"))
+    counts = rated.groupBy("week", "topic").agg(*_sentiment_counts())
+    every = rated.select("week").distinct().join(F.broadcast(words.select("topic", F.col("topicWords").alias("topic_words"))))
+    zero = ["n_posts", "n_positive", "n_negative", "n_neutral"]
+    return every.join(counts, ["week", "topic"], "left").select(
+        "week", "topic", "topic_words", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in zero], "mean_score")
+
+
+def _monday(date) -> F.Column:
+    """The first day of a timestamp's UTC week."""
+    return F.date_trunc("week", F.to_date(F.substring(format_date(date), 1, 10))).cast("date")
+
+
+def _sentiment_counts() -> list[F.Column]:
+    return [F.count(F.lit(1)).alias("n_posts"),
+            *[F.count_if(F.col("sentiment") == x).alias(f"n_{x}") for x in ("positive", "negative", "neutral")],
+            F.avg("sentiment_score").alias("mean_score")]
+
+
 def lda_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Three LDA topics over TF-IDF vectors, 15 heaviest terms each."""
     t, _ = _fit_topics(spark, tables_dir)
@@ -313,6 +356,38 @@ def trained_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sentiment.predict_sentiment(model, cur)
 
 
+def _labelled(spark, d):
+    """Current posts with text and one undisputed label."""
+    posts = _current(spark, d, ["tweet", "lang"]).filter("tweet is not null")
+    return posts.join(sentiment.clean_labels(_t(spark, d, "sentiment_labels")), "id")
+
+
+def evaluate_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often either scorer gives each sentiment to the posts of each human label.
+
+    The classifier is judged on posts that it was not trained on.
+    """
+    labelled = materialize(_labelled(spark, tables_dir), run_folder(spark, "labelled_posts"))
+    scores = annotate_tokens(labelled.select("id", "lang", "tweet"), lexicon=_t(spark, tables_dir, "lexicon"))
+    by_lexicon = labelled.select("id", "label").join(scores, "id").select("label", sentiment_label("sentiment_score").alias("sentiment"))
+    return sentiment.label_counts(by_lexicon, "n_lexicon").join(
+        sentiment.label_counts(sentiment.predict_held_out(labelled), "n_trained"), ["label", "sentiment"])
+
+
+def learn_lexicon(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sentiment weights of all words in the labelled posts, next to those of the given lexicon.
+
+    The learnt words are also written as a lexicon table (term, weight, lang).
+    """
+    learnt = materialize(sentiment.learn_weights(_labelled(spark, tables_dir)), run_folder(spark, "learnt_words"))
+    learnt.select("term", "weight", "lang").write.parquet(run_folder(spark, "learnt_lexicon"))
+    given = _t(spark, tables_dir, "lexicon")
+    langs = learnt.select("lang").distinct()
+    known = (given.filter("lang is not null").unionByName(given.filter("lang is null").drop("lang").crossJoin(langs))
+             .groupBy("lang", "term").agg(F.sum("weight").alias("lexicon_weight")))
+    return learnt.join(known, ["lang", "term"], "left")
+
+
 def sentiment_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The sentiment report, written once and read back ordered by id."""
     df, _ = reports.run_sentiment_report(
@@ -466,6 +541,21 @@ def term_daily_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sum("nlikes").alias("likes"))
 
 
+def term_like_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Likes that 50, 90 and 99 % of each tracked term's posts don't exceed, per UTC day and week.
+
+    Every term and day has a written summary; weeks are made from those alone.
+    """
+    rows = _routed(spark, tables_dir, ["date", "nlikes"]).filter("date is not null and nlikes is not null")
+    day = F.to_date(F.substring(format_date("date"), 1, 10))
+    days = materialize(approx.quantile_summaries(rows.select("term", day.alias("starts"), "nlikes"), ["term", "starts"], "nlikes"),
+                       run_folder(spark, "daily_likes"))
+    weeks = approx.merge_summaries(days, ["term", F.date_trunc("week", "starts").cast("date").alias("starts")])
+    both = days.withColumn("period", F.lit("day")).unionByName(weeks.withColumn("period", F.lit("week")))
+    return both.select("term", "period", "starts", F.col("n").alias("n_posts"), *[
+        F.kll_sketch_get_quantile_bigint("sketch", F.lit(share)).alias(name) for name, share in [("p50", 0.5), ("p90", 0.9), ("p99", 0.99)]])
+
+
 def term_cooccurrence(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pairs of tracked terms and the number of posts that match both.
 
@@ -493,6 +583,17 @@ def author_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
         "user_id", "day", "n_posts", F.coalesce("n_terms", F.lit(0)).cast("bigint").alias("n_terms"), "mean_score")
 
 
+def account_influence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every author and mentioned account with the posts that mention it and its PageRank among them."""
+    posts = _current(spark, tables_dir, ["username", "tweet"])
+    root = run_folder(spark, "mentions")
+    links = materialize(influence.mentions(posts), f"{root}/links")
+    authors = posts.select(F.lower("username").alias("account"), F.lit(0).cast("bigint").alias("n")).filter("account is not null")
+    accounts = materialize(authors.unionByName(links.select(F.col("mentioned").alias("account"), "n"))
+                           .groupBy("account").agg(F.sum("n").alias("n_mentions")), f"{root}/accounts")
+    return accounts.join(influence.rank_accounts(accounts, links), "account").select("account", "n_mentions", "influence")
+
+
 def hashtag_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Posts and authors per hashtag and UTC day, the posts of the day before, and whether the hashtag is tracked."""
     cur = _current(spark, tables_dir, ROUTED_COLUMNS).filter("tweet is not null and date is not null")
