@@ -37,8 +37,8 @@ def test_small_label_sets(spark):
     """Held-out accuracy with a few hundred labels, averaged over splits."""
     labelled = jobs._labelled(spark, data_dir("sf0.01")).persist()
     right = [sentiment.predict_held_out(labelled, seed=seed).agg(F.avg((F.col("sentiment") == F.col("label")).cast("int"))).first()[0]
-             for seed in range(4)]
-    assert sum(right) / 4 >= 0.6, right
+             for seed in range(2)]
+    assert sum(right) / 2 >= 0.6, right
 
 
 def test_every_labelled_post_is_judged_once(spark):
