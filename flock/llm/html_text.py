@@ -37,35 +37,41 @@ SURROUNDINGS = set("ad ads advert advertisement sponsor sponsored promo banner n
                    "breadcrumbs footer sidebar aside complementary cookie cookies consent notice alert popup modal overlay "
                    "newsletter subscribe signup login search share sharing social related recommended comment comments "
                    "disqus reply replies respond contentinfo widget pagination pager".split())
+# What may stand beside them in such a name.  In an article, a name with any other part is about the article's subject.
+LAYOUT = set("area bar block body box btn button buttons card container content divider embed footer form group header heading icon "
+             "icons inline inner item items link links list main middle module outer panel placeholder post posts row section "
+             "slot space story stories text thread title top bottom left right unit units wrap wrapper article articles page "
+             "user reader site web google".split())
 PAGE_HEADS = set("header masthead topbar".split())
 CLOSED_BY_SAME = {"li": {"ul", "ol", "menu"}, "dt": {"dl"}, "dd": {"dl"}, "tr": {"table"}, "td": {"tr", "table"},
                   "th": {"tr", "table"}, "option": {"select"}}
 HOLDS_PARAGRAPHS = ARTICLE | {"div", "section", "td", "li", "blockquote", "body"}
-# Comments, declarations, elements whose content is not markup, and tags.  What an open quote leaves unfinished is dropped.
+# Comments, declarations, elements whose content is not markup, and tags.  A quote opens a value only after an equals sign.
 MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<(script|style|textarea|title|template|noscript)\b.*?(?:</\1\s*>|\Z)
-    |<(?P<closing>/?)(?P<tag>[a-z][^\s/>]*)(?P<attributes>(?:[^>"']++|"[^"]*+"|'[^']*+')*+)>|<[a-z/!?][^>]*>?""", re.S | re.I | re.X)
+    |<(?P<closing>/?)(?P<tag>[a-z][^\s/>]*)(?P<attributes>(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+)>|<[a-z/!?][^>]*>?""", re.S | re.I | re.X)
 NAMES = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _MASK = (1 << 64) - 1
 
 
 class _Element:
-    __slots__ = ("tag", "parent", "hash", "chars", "headings", "never_text", "surrounds", "page_head", "article")
+    __slots__ = ("tag", "parent", "hash", "chars", "headings", "never_text", "surrounds", "page_head", "article", "within")
 
-    def __init__(self, tag: str, parent: _Element | None, names: set[str]) -> None:
+    def __init__(self, tag: str, parent: _Element | None, names: list[set[str]]) -> None:
         self.tag, self.parent = tag, parent
         self.hash = xxhash.xxh64_intdigest(tag)
         self.chars, self.headings = 0, int(tag == "h1")
         self.never_text = tag in NEVER_TEXT
-        self.surrounds = tag == "form" or bool(names & SURROUNDINGS)
-        self.page_head = tag == "header" or bool(names & PAGE_HEADS)
         self.article = tag in ARTICLE
+        self.within = parent is not None and (parent.within or parent.article)
+        self.surrounds = tag == "form" or any(n & SURROUNDINGS and (not self.within or n <= SURROUNDINGS | LAYOUT) for n in names)
+        self.page_head = tag == "header" or any(n & PAGE_HEADS for n in names)
 
 
 class _Page:
     """Lists a page's elements, parents first, and its texts with their element and block."""
 
     def __init__(self, html: str) -> None:
-        self.root = _Element("", None, set())
+        self.root = _Element("", None, [])
         self.elements, self.open = [self.root], [self.root]
         self.texts: list[tuple[_Element, int, str]] = []
         self.block, at = 0, 0
@@ -110,10 +116,10 @@ class _Page:
             if tag in CLOSED_BY_SAME:
                 self._end_through(tag, CLOSED_BY_SAME[tag])
             self.block += 1
-        names = set()
+        names = []
         if attributes:
             named = " ".join(a or b or c for a, b, c in NAMES.findall(attributes)).lower()
-            names = set(re.split(r"[^a-z]+", named)) - {""}
+            names = [set(re.split(r"[^a-z]+", name)) - {""} for name in named.split()]
         element = _Element(tag, self.open[-1], names)
         self.elements.append(element)
         self.open.append(element)
@@ -189,7 +195,8 @@ def extract_main_text(pages: DataFrame, url_col: str = "url", html_col: str = "h
     column named ``text_col`` is replaced.
     """
     host = F.lower(F.regexp_extract(F.coalesce(url_col, F.lit("")), r"^(?:[A-Za-z][\w+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)", 1))
-    keyed = pages.withColumns({"_host": host, "_page": F.xxhash64(html_col)})
+    # The whole row travels as one column, so that its names can't clash with those used here.
+    keyed = pages.select(F.struct("*").alias("row"), F.col(html_col).alias("html"), host.alias("host"), F.xxhash64(html_col).alias("page"))
 
     @F.pandas_udf("array<bigint>")
     def subtrees(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
@@ -202,13 +209,14 @@ def extract_main_text(pages: DataFrame, url_col: str = "url", html_col: str = "h
             yield pd.Series([main_text(x if isinstance(x, str) else None, set() if t is None else set(t))
                              for x, t in zip(html, template, strict=True)], dtype=object)
 
-    found = (keyed.select("_host", "_page", subtrees(html_col).alias("subtrees")).dropDuplicates(["_host", "_page"]))
+    found = (keyed.select("host", "page", subtrees("html").alias("subtrees")).dropDuplicates(["host", "page"]))
     found = materialize(found, run_folder(pages.sparkSession, "subtrees"))
-    each = found.select("_host", "_page", F.explode("subtrees").alias("subtree"))
-    sizes = found.groupBy("_host").agg((F.count("*") * min_share).alias("least")).filter(F.col("least") > min_pages)
-    common = (each.groupBy("_host", "subtree").agg(F.count("*").alias("n")).filter(F.col("n") >= min_pages)
-              .join(small(sizes), "_host", "left").filter("least is null or n >= least").select("_host", "subtree"))
-    marks = materialize(each.join(common, ["_host", "subtree"]).groupBy("_host", "_page")
-                        .agg(F.collect_set("subtree").alias("_template")), run_folder(pages.sparkSession, "templates"))
-    cleaned = keyed.join(small(marks), ["_host", "_page"], "left").withColumn(text_col, texts(html_col, "_template"))
-    return cleaned.select(*[c for c in pages.columns if c not in (html_col, text_col)], text_col)
+    each = found.select("host", "page", F.explode("subtrees").alias("subtree"))
+    sizes = found.groupBy("host").agg((F.count("*") * min_share).alias("least")).filter(F.col("least") > min_pages)
+    common = (each.groupBy("host", "subtree").agg(F.count("*").alias("n")).filter(F.col("n") >= min_pages)
+              .join(small(sizes), "host", "left").filter("least is null or n >= least").select("host", "subtree"))
+    marks = materialize(each.join(common, ["host", "subtree"]).groupBy("host", "page")
+                        .agg(F.collect_set("subtree").alias("template")), run_folder(pages.sparkSession, "templates"))
+    cleaned = keyed.join(small(marks), ["host", "page"], "left").withColumn("text", texts("html", "template"))
+    kept = [F.col("row")[c].alias(c) for c in pages.columns if c not in (html_col, text_col)]
+    return cleaned.select(*kept, F.col("text").alias(text_col))

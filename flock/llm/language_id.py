@@ -80,7 +80,7 @@ class LanguageModel:
     def predict(self, text: str | Column) -> Column:
         """A struct ``lang, score, uncertain`` per text.
 
-        ``lang`` is ``und`` with score 0 if the text is null or has no letter.
+        ``lang`` is ``und`` with score 0 if the text is null or has no letter, or the model knows no language.
         """
         shared = SparkSession.getActiveSession().sparkContext.broadcast(self)
 
@@ -89,6 +89,9 @@ class LanguageModel:
             model = shared.value
             names = np.array(model.languages, dtype=object)
             for texts in batches:
+                if not model.languages:
+                    yield pd.DataFrame({"lang": UNDETERMINED, "score": 0.0, "uncertain": True}, index=range(len(texts)))
+                    continue
                 p, lettered = model.probabilities([t if isinstance(t, str) else None for t in texts])
                 best = np.where(lettered, p.max(axis=1), 0.0)
                 yield pd.DataFrame({"lang": np.where(lettered, names[p.argmax(axis=1)], UNDETERMINED), "score": best,
@@ -105,7 +108,7 @@ def fit_language_model(labelled: DataFrame, text_col: str = "text", lang_col: st
     A fifth of the sample is kept back: it sets the temperature that makes
     the probabilities fit the observed accuracy, and the probability above
     which a share ``accept`` of the correct predictions lies.  Rows with a
-    null text or language are skipped.  At least one labelled row is needed.
+    null text or language are skipped.  Without any labelled row, every text is ``und``.
     """
     known = (labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
              .filter("text is not null and lang is not null"))
@@ -113,7 +116,7 @@ def fit_language_model(labelled: DataFrame, text_col: str = "text", lang_col: st
     share = min(1.0, 1.2 * sample_rows / max(known.count(), 1))
     rows = known.sample(share, seed).limit(sample_rows).toPandas()
     if rows.empty:
-        raise ValueError("no row has a text and a language")
+        return LanguageModel([], np.zeros((BUCKETS, 0), np.float32), np.zeros(0))
     languages = sorted(rows["lang"].unique())
     classes = np.searchsorted(languages, rows["lang"])
     features = _features(rows["text"].tolist())

@@ -1,9 +1,13 @@
 """Removal of repeated blocks of lines.
 
-Every two neighbouring lines are looked up together, and every line of
-``LONG_LINE_WORDS`` words or more by itself.  A block that texts share is thus
-found whole, whatever stands around it.  Shorter single lines stay: alone they
-are no block.  Blank lines count as spacing and go with the line before them.
+Texts are cut into chunks of lines.  A rolling hash over the hashes of two
+neighbouring lines decides whether a chunk ends between them, so the chunks
+inside a shared block are the same wherever it stands.  Repeated chunks are
+looked up and compared whole.  At the edges of a block, where chunks differ,
+and in blocks too short to hold one, every two neighbouring lines are looked up
+together, and every line of ``LONG_LINE_WORDS`` words or more by itself.
+Shorter single lines stay: alone they are no block.  Blank lines count as
+spacing and go with the line before them.
 """
 
 from __future__ import annotations
@@ -17,9 +21,15 @@ from flock.operators.common import materialize
 from flock.session import run_folder
 
 LONG_LINE_WORDS = 50
+CHUNK_LINES = 4  # on average
+
 
 def _blocks(docs: DataFrame) -> DataFrame:
-    """``id, doc, start, end, hash`` for every two neighbouring lines and every long line."""
+    """``id, doc, start, end, hash, chunk, whole`` for every chunk, every two neighbouring lines and every long line.
+
+    ``chunk`` is the first line of the chunk that a block lies in, null if it
+    lies across two; ``whole`` marks chunks of more than two lines.
+    """
     split = with_computed(docs.filter("text is not null"), all_lines=F.split("text", "\n"))
 
     def is_long(line: Column) -> Column:
@@ -29,14 +39,28 @@ def _blocks(docs: DataFrame) -> DataFrame:
         at.alias("at"), F.xxhash64(line).alias("hash"), is_long(line).alias("long")))))
     lines = with_computed(split.select("id", "doc", "all_lines"), visible=visible, size=F.size("all_lines"))
 
-    def block(first: Column, i: Column, n: int) -> Column:
-        hashes = [first["hash"], *[F.get("visible", i + k)["hash"] for k in range(1, n)]]
-        end = F.coalesce(F.get("visible", i + n)["at"], F.col("size"))
-        return F.struct(first["at"].alias("start"), end.alias("end"), F.xxhash64(*hashes).alias("hash"))
+    def ends_chunk(i: Column) -> Column:
+        return F.pmod(F.xxhash64(F.get("visible", i)["hash"], F.get("visible", i + 1)["hash"]), F.lit(CHUNK_LINES)) == 0
+
+    places = F.when(F.size("visible") > 0, F.sequence(F.lit(0), F.size("visible") - 1))
+    chunks = with_computed(lines, chunks=F.filter(places, lambda i: (i == 0) | ends_chunk(i - 1)), count=F.size("visible"))
 
-    found = F.transform("visible", lambda x, i: F.array(F.when(x["long"], block(x, i, 1)),
-                                                        F.when(i + 1 < F.size("visible"), block(x, i, 2))))
-    return lines.select("id", "doc", F.inline(F.array_compact(F.flatten(found))))
+    def block(first: Column, after: Column, hashed: Column, chunk: Column, whole: bool) -> Column:
+        end = F.coalesce(F.get("visible", after)["at"], F.col("size"))
+        return F.struct(F.get("visible", first)["at"].alias("start"), end.alias("end"), hashed.alias("hash"), chunk.alias("chunk"),
+                        F.lit(whole).alias("whole"))
+
+    def parts(first: Column, number: Column) -> Column:
+        """A chunk, and the lines and pairs of lines that begin in it."""
+        after, start = F.coalesce(F.get("chunks", number + 1), F.col("count")), F.get("visible", first)["at"]
+        hashes = F.transform(F.slice("visible", first + 1, after - first), lambda x: x["hash"])
+        pairs = F.transform(F.sequence(first, after - 1), lambda i: F.array(
+            F.when(F.get("visible", i)["long"], block(i, i + 1, F.xxhash64(F.get("visible", i)["hash"]), start, False)),
+            F.when(i + 1 < F.col("count"), block(i, i + 2, F.xxhash64(F.get("visible", i)["hash"], F.get("visible", i + 1)["hash"]),
+                                                 F.when(i + 1 < after, start), False))))
+        return F.concat(F.array(F.when(after - first > 2, block(first, after, F.xxhash64(hashes), start, True))), F.flatten(pairs))
+
+    return chunks.select("id", "doc", F.inline(F.array_compact(F.flatten(F.transform("chunks", parts)))))
 
 
 def _is_visible(line: Column) -> Column:
@@ -44,7 +68,7 @@ def _is_visible(line: Column) -> Column:
 
 
 def repeated_chunks(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``doc, start, lines`` for every two lines, or long line, whose very text an earlier document or place has.
+    """``doc, start, lines`` for every chunk, two lines or long line whose very text an earlier document or place has.
 
     ``doc`` is the hash of a row's id and text (``document_key``), ``start``
     counts lines from 0.  The first place is the one with the smallest id
@@ -58,12 +82,16 @@ def repeated_chunks(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     blocks = _blocks(rows)
     seen = (blocks.groupBy("hash").agg(F.min(place).alias("first"), F.max(place).alias("last"))
             .filter("first <> last").drop("last"))
-    # Texts are fetched for the candidates only.
     own_first = F.when(F.col("doc") == F.col("first.doc"), F.col("first.end"))
-    wanted = (blocks.join(seen, "hash")
-              .select("doc", F.struct("hash", "start", "end", F.greatest("start", own_first).alias("from"),
-                                      (place == F.col("first")).alias("is_first")).alias("block"))
-              .groupBy("doc").agg(F.collect_set("block").alias("blocks")))
+    found = (blocks.join(seen, "hash")
+             .select("doc", "chunk", "whole", F.struct("hash", "start", "end", F.greatest("start", own_first).alias("from"),
+                                                       (place == F.col("first")).alias("is_first")).alias("block")).repartition("doc"))
+    # A chunk that repeats as a whole needs no look at its single lines, unless these are the first of their kind.
+    # One that shares lines with its own first place does.
+    repeats = F.col("whole") & ~F.col("block.is_first") & (F.col("block.from") == F.col("block.start"))
+    found = found.withColumn("covered", F.bool_or(repeats).over(Window.partitionBy("doc", "chunk")) & ~F.col("whole"))
+    # Texts are fetched for the candidates only.
+    wanted = found.filter("not covered or block.is_first").groupBy("doc").agg(F.collect_set("block").alias("blocks"))
     split = with_computed(rows.select("doc", "text").join(wanted, "doc"), all_lines=F.split("text", "\n"))
     texts = F.transform("blocks", lambda b: F.struct(b.alias("block"), F.array_join(F.filter(
         F.slice("all_lines", b["start"] + 1, b["end"] - b["start"]), _is_visible), "\n").alias("text")))

@@ -30,6 +30,8 @@ DISCOUNT = 0.75
 TABLE_BITS = 21  # a model has two tables of this size, so 16 MB at most
 STRONGEST = 3
 CALIBRATION_ROWS = 20_000
+CALIBRATION_LEAST = 10
+UNKNOWN = 0.05  # the score where labels tell nothing; toxic texts are rare
 _FOLD = 1 << 22
 
 
@@ -189,13 +191,14 @@ def fit_toxicity_model(labelled: DataFrame, text_col: str = "text", toxic_col: s
     N-grams are counted over all labelled texts but a fifth, chosen by a hash
     of the text.  At most ``calibration_rows`` texts of that fifth set the
     weights of the final logistic function.  Rows with a null text or another
-    label are skipped; without any usable row every text scores one half.
+    label are skipped.  If that fifth has fewer than ``CALIBRATION_LEAST`` rows, or one label only, nothing is known
+    to tell toxic texts from others: every text then scores ``UNKNOWN``.
     """
     rows = (labelled.select(F.col(text_col).alias("text"), F.col(toxic_col).cast("long").alias("toxic"))
             .filter("text is not null and toxic in (0, 1)"))
     kept_back = F.pmod(F.xxhash64("text"), F.lit(5)) == 0
     seen, unseen = _ratio_tables(rows.filter(~kept_back))
-    model = ToxicityModel(seen, unseen, np.zeros(STRONGEST + 2))
+    model = ToxicityModel(seen, unseen, np.append(np.log(UNKNOWN / (1 - UNKNOWN)), np.zeros(STRONGEST + 1)))
     shared = rows.sparkSession.sparkContext.broadcast(model)
 
     def evidence(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -205,7 +208,7 @@ def fit_toxicity_model(labelled: DataFrame, text_col: str = "text", toxic_col: s
 
     schema = ", ".join(f"x{i} double" for i in range(STRONGEST + 1)) + ", toxic long"
     sample = rows.filter(kept_back).limit(calibration_rows).mapInPandas(evidence, schema).toPandas()
-    if len(sample):
+    if len(sample) >= CALIBRATION_LEAST and sample["toxic"].nunique() == 2:
         x = sample.drop(columns="toxic").to_numpy()
         model.weights = _fit_logistic(_design(x), sample["toxic"].to_numpy())
     return model

@@ -61,7 +61,9 @@ def filter_captures(captures: DataFrame, entries: DataFrame, url_col: str = "url
     active = (keys.join(small(intervals.drop("depth")), "pattern")
               .filter("valid_from <= time and (valid_to is null or time < valid_to)")
               .groupBy("url", "time").agg(F.max(F.struct(F.length("pattern"), "pattern")).alias("best"))
-              .select(F.col("url").alias("_url"), F.col("time").alias("_time"), F.col("best.pattern").alias("_by")))
-    kept = [F.col(c) for c in captures.columns if c not in ("blocked", "blocked_by")]
-    return (captures.join(active, (F.col(url_col) == F.col("_url")) & (F.col(time_col) == F.col("_time")), "left")
-            .select(*kept, F.col("_by").isNotNull().alias("blocked"), F.col("_by").alias("blocked_by")))
+              .select("url", "time", F.col("best.pattern").alias("by")))
+    # The whole row travels as one column, so that its names can't clash with those used here.
+    rows = captures.select(F.struct("*").alias("row"), F.col(url_col).alias("url"), F.col(time_col).alias("time"))
+    kept = [F.col("row")[c].alias(c) for c in captures.columns if c not in ("blocked", "blocked_by")]
+    return (rows.join(active, ["url", "time"], "left")
+            .select(*kept, F.col("by").isNotNull().alias("blocked"), F.col("by").alias("blocked_by")))

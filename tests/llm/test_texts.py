@@ -70,8 +70,14 @@ def test_languages_are_told_apart(spark, odd_docs):
     assert all(r.lang == r.p.lang and 0 <= r.p.score <= 1 for r in got)
     found = {r.doc_id: r.p.lang for r in odd_docs.select("doc_id", model.predict("text").alias("p")).collect()}
     assert found[1] == found[2] == found[3] == "und" and found[4] in sounds
-    with pytest.raises(ValueError, match="no row"):
-        language_id.fit_language_model(spark.createDataFrame([], "text string, lang string"))
+    unlearnt = language_id.fit_language_model(spark.createDataFrame([], "text string, lang string"))
+    assert {tuple(r.p) for r in odd_docs.select(unlearnt.predict("text").alias("p")).collect()} == {("und", 0.0, True)}
+
+
+def test_without_telling_labels_no_text_is_toxic(spark, odd_docs):
+    for rows in ([], [("a b c", 0)] * 3, [(prose(i, 9), 1) for i in range(90)], [(prose(0, 5), 0), (prose(1, 5), 1)]):
+        model = toxicity.fit_toxicity_model(spark.createDataFrame(rows, "text string, toxic int"))
+        assert {round(r[0], 6) for r in odd_docs.select(model.score("text")).collect()} == {toxicity.UNKNOWN}
 
 
 def test_sketches_merge_and_contain(spark, odd_docs):
@@ -144,3 +150,16 @@ def test_captures_are_judged_by_the_list_of_their_day(spark):
     captures = spark.createDataFrame([(u, t, w, "old") for u, t, w in asked * 2], "url string, t string, want string, blocked string")
     got = url_filter.filter_captures(captures.withColumn("fetched_at", url_filter.F.to_timestamp("t")), entries).collect()
     assert len(got) == 2 * len(asked) and all(r.blocked_by == r.want and r.blocked == (r.want is not None) for r in got)
+
+
+def test_quotes_and_names_in_articles_keep_their_text():
+    page = ("<article><h1>Head</h1><p title=it's>Hello don't go</p><section class='notice-of-death'><p>He died.</p></section>"
+            "<div class='share-buttons'>Share</div><div id=social-history><p>Long ago.</p></div><p data-x=\"a>b\">End</p></article>")
+    assert html_text.main_text(page, set()) == "Head\nHello don't go\nHe died.\nLong ago.\nEnd"
+
+
+def test_pages_keep_columns_of_any_name(spark):
+    pages = spark.createDataFrame([(1, "http://a/x", "<p>Text</p>", "h", "p", "t", "r")],
+                                  "page_id long, url string, html string, host string, page string, template string, row string")
+    (got,) = html_text.extract_main_text(pages).collect()
+    assert got.asDict() == {"page_id": 1, "url": "http://a/x", "host": "h", "page": "p", "template": "t", "row": "r", "text": "Text"}
