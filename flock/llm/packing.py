@@ -9,12 +9,13 @@ first one that fits.
 from __future__ import annotations
 
 import os
-import re
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import cache, lru_cache
+from itertools import chain
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -27,31 +28,93 @@ SEQUENCE_TOKENS = 1024
 SEPARATOR = 0
 DOCS_PER_GROUP = 4000
 TOKENIZER = "byte_bpe_50k.json"
-# No token of a byte-level BPE reaches over a single space between two words: the space belongs to the second.
-_WORD_START = re.compile(r"(?<=\S)(?= \S)")
 _KEPT_WORDS, _KEPT_LENGTH = 1 << 18, 64
+_CHUNK_BYTES = 8 << 20  # text that is encoded at a time; a longer text is a chunk of its own
 _BYTES = 4  # of a token id
 
 
-@cache
-def load_encoder(path: str | None = None) -> Callable[[str], bytes]:
-    """A function from a text to its token ids, four bytes each, by default with ``TOKENIZER`` in the folder TOKENIZER_DIR names.
+def _byte_set(*ranges: tuple[int, int]) -> np.ndarray:
+    """A table of 256 flags for bytes in any of the ranges, both ends included."""
+    values = np.arange(256)
+    return np.logical_or.reduce([(values >= low) & (values <= high) for low, high in ranges])
+
+
+_LETTER = _byte_set((0x41, 0x5A), (0x61, 0x7A))
+_VISIBLE = _byte_set((0x21, 0x7E))
+_MARK = _VISIBLE & ~_LETTER & ~_byte_set((0x30, 0x39))
+# First bytes of two-byte characters, none of which is white space.
+_LEAD = _byte_set((0xC3, 0xDF))
+
+
+def _may_cut(raw: np.ndarray) -> np.ndarray:
+    """For each byte from the third on, whether a text can be cut before it without changing its tokens.
 
-    The tokenizer sees each word once and remembers the ids of frequent short
-    ones.  Names of special tokens within a text are ordinary text.
+    No token of a byte-level BPE reaches over a single space between two words,
+    which belongs to the second, or from a letter to the mark after it.
     """
-    tokenizer = Tokenizer.from_file(path or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER))
-    tokenizer.encode_special_tokens = True
+    before, here, after = raw[1:-1], raw[2:], np.append(raw[3:], 0)
+    visible = _VISIBLE[before] | ((before >= 0x80) & _LEAD[raw[:-2]])
+    return (here == 0x20) & visible & (_VISIBLE[after] | _LEAD[after]) | _MARK[here] & _LETTER[before]
 
-    def word_ids(word: str) -> bytes:
-        return np.array(tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
 
-    frequent = lru_cache(_KEPT_WORDS)(word_ids)
+class Encoder:
+    """Token ids of texts by a byte-level BPE of the tokenizers library.
 
-    def encode(text: str) -> bytes:
-        return b"".join([frequent(w) if len(w) <= _KEPT_LENGTH else word_ids(w) for w in _WORD_START.split(text)])
+    Texts are cut into words, each different word is encoded once, and those of
+    frequent short ones are remembered.  Names of special tokens within a text
+    are ordinary text.
+    """
+
+    def __init__(self, path: str) -> None:
+        tokenizer = Tokenizer.from_file(path)
+        tokenizer.encode_special_tokens = True
+        model = tokenizer.model
+        # The tokenizer's own printable stand-in for each byte.
+        stand_ins = {i: c for i, c in enumerate(bytes(range(256)).decode("latin-1"))}
+        for shift, i in enumerate(i for i in range(256) if not (33 <= i <= 126 or 161 <= i <= 172 or i >= 174)):
+            stand_ins[i] = chr(256 + shift)
+
+        def word_ids(word: str) -> list[int]:
+            if word.removeprefix(" ").isalpha():  # one word for the tokenizer, too
+                return [t.id for t in model.tokenize(word.encode().decode("latin-1").translate(stand_ins))]
+            return tokenizer.encode(word, add_special_tokens=False).ids
+
+        self.word_ids, self.frequent = word_ids, lru_cache(_KEPT_WORDS)(word_ids)
+
+    def __call__(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text, four bytes each, lowest first."""
+        sizes = np.cumsum([len(t) for t in texts], dtype=np.int64)
+        cuts = [0, *(np.flatnonzero(np.diff(sizes // _CHUNK_BYTES)) + 1), len(texts)]
+        return [ids for start, end in zip(cuts, cuts[1:]) for ids in self._encode(texts[start:end])]
+
+    def _encode(self, texts: list[str]) -> list[bytes]:
+        held = pa.array(texts, pa.large_string())
+        ends = np.frombuffer(held.buffers()[1], np.int64)[:len(texts) + 1] if texts else np.zeros(1, np.int64)
+        if ends[-1] == 0:
+            return [b""] * len(texts)
+        raw = np.frombuffer(held.buffers()[2], np.uint8)[:ends[-1]]
+        cut = np.zeros(len(raw) + 1, bool)
+        if len(raw) > 2:
+            cut[2:-1] = _may_cut(raw)
+        cut[ends] = True
+        starts = np.flatnonzero(cut)
+        pieces = pa.LargeStringArray.from_buffers(len(starts) - 1, pa.py_buffer(starts), pa.py_buffer(raw)).dictionary_encode()
+        ids = [self.frequent(w) if len(w) <= _KEPT_LENGTH else self.word_ids(w) for w in pieces.dictionary.to_pylist()]
+        lengths = np.array([len(x) for x in ids], np.int64)
+        first = np.cumsum(lengths) - lengths
+        codes = pieces.indices.to_numpy()
+        own = lengths[codes]
+        before = np.concatenate([[0], np.cumsum(own)])
+        at = np.repeat(first[codes] - before[:-1], own) + np.arange(before[-1])
+        tokens = np.fromiter(chain.from_iterable(ids), "<u4", int(lengths.sum()))[at].tobytes()
+        bounds = before[np.searchsorted(starts, ends)] * _BYTES
+        return [tokens[a:b] for a, b in zip(bounds, bounds[1:])]
 
-    return encode
+
+@cache
+def load_encoder(path: str | None = None) -> Encoder:
+    """The encoder of a tokenizer file, by default ``TOKENIZER`` in the folder that TOKENIZER_DIR names."""
+    return Encoder(path or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER))
 
 
 class FirstFit:
@@ -119,9 +182,9 @@ def pack_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     separator = SEPARATOR.to_bytes(_BYTES, "little")
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode_text, before = load_encoder(tokenizer), 0
+        encoder, before = load_encoder(tokenizer), 0
         for batch in batches:
-            ids = [encode_text(t if isinstance(t, str) else "") + separator for t in batch["text"]]
+            ids = [x + separator for x in encoder([t if isinstance(t, str) else "" for t in batch["text"]])]
             tokens = np.array([len(x) // _BYTES for x in ids], np.int64)
             blocks = tokens // sequence_tokens
             yield pd.DataFrame({"id": batch["id"], "ids": ids, "doc_tokens": tokens, "blocks": blocks,

@@ -18,8 +18,10 @@ def test_words_encode_like_whole_texts():
     # Random strings of white space, marks and letters, made up for this test.
     letters, dice = " \t\n\r\x1c\x85\xa0\u3000\u180e'sStrevlm12²é\u0301.,<|>!中👧\0", random.Random(1)
     texts = ["".join(dice.choices(letters + " " * 15, k=dice.randrange(15))) for _ in range(3000)]
-    for text in [*texts, "a <|endoftext|> b", "a" * 5000, " " * 300]:
-        assert np.frombuffer(encode(text), "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids
+    texts += ["a <|endoftext|> b", "a" * 5000, " " * 300, "", "a", prose(1, 9000)]
+    for text, ids in zip(texts, encode(texts), strict=True):
+        assert np.frombuffer(ids, "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids
+    assert encode([""]) == [b""] and encode([]) == []
 
 
 def test_packing_keeps_every_token_once(spark, odd_docs, no_docs):
