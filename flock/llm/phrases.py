@@ -8,8 +8,10 @@ count, and its largest entry tells whether a longer phrase takes its place.
 
 Stripes grow by one word at a time.  A phrase can only be frequent if the two
 phrases one word shorter in it are, so each step looks no further at the rest.
-Tasks test that with a table of hashed bits of a fixed size: it may let a rare
-phrase through, which is then counted for nothing, but never stops a frequent one.
+Of what is left most is still rare, so hashed phrases are counted first, in a
+fixed number of buckets, and stripes only name words that end a phrase in a
+frequent bucket.  Tasks hold both tests as tables of bits of a fixed size: they may let a rare phrase
+through, which is then counted for nothing, but never stop a frequent one.
 """
 
 from __future__ import annotations
@@ -21,6 +23,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -107,7 +110,11 @@ def count_stripes(docs: DataFrame, text_col: str = "text", lang_col: str = "lang
                                F.coalesce(F.col(text_col), F.lit("")).alias("text")))
     levels, table, wide, all_words = [], None, None, 0
     for words in range(max_words):
-        partial = texts.mapInArrow(_stripe_counter(words, table, wide),
+        longer = None
+        if words:
+            buckets = texts.mapInArrow(_counter(_count_buckets, words, table), "hash bigint, n bigint").groupBy("hash")
+            longer = spark.sparkContext.broadcast(_bit_table(buckets.agg(F.sum("n").alias("n")).filter(F.col("n") >= min_count)))
+        partial = texts.mapInArrow(_counter(_count, words, table, longer, wide),
                                    "lang string, prefix string, part int, next array<string>, n array<bigint>")
         keys = ["lang", "prefix", "part"]
         merged = (partial.repartition(*keys).select(*keys, F.inline(F.arrays_zip("next", "n")))
@@ -117,8 +124,9 @@ def count_stripes(docs: DataFrame, text_col: str = "text", lang_col: str = "lang
         level = materialize(level.select("lang", "prefix", F.lit(words).alias("words"), "part", "total", "next"),
                             run_folder(spark, "phrase-stripes"))
         levels.append(level)
-        if table is not None:
-            table.unpersist()
+        for used in (table, longer):
+            if used is not None:
+                used.unpersist()
         all_words = all_words or level.agg(F.sum("total")).first()[0] or 0
         phrases = level.select("lang", "prefix", F.inline("next")).mapInArrow(_hash_phrases, "hash bigint, n bigint")
         frequent = _bit_table(phrases)
@@ -168,8 +176,8 @@ def _hash_phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.RecordBatch.from_arrays([pa.array(_extend(hashes, _hash_strings(word)).view(np.int64)), n], ["hash", "n"])
 
 
-def _stripe_counter(words: int, table, wide: np.ndarray | None) -> Callable:
-    """Counts the stripes of ``words``-word phrases in rows of ``lang, text``."""
+def _counter(count: Callable, words: int, *tables) -> Callable:
+    """Applies ``count`` to rows of ``lang, text``, a bounded amount of text at a time."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ends = np.cumsum(pc.binary_length(batch.column(1)).to_numpy(zero_copy_only=False), dtype=np.int64)
@@ -177,7 +185,7 @@ def _stripe_counter(words: int, table, wide: np.ndarray | None) -> Callable:
             for start, end in zip(cuts, cuts[1:]):
                 text = _Words(*batch.slice(start, end - start).columns)
                 if len(text.codes) >= max(words, 1):
-                    yield _count(text, words, None if table is None else table.value, wide)
+                    yield count(text, words, *[t.value if isinstance(t, Broadcast) else t for t in tables])
     return run
 
 
@@ -204,26 +212,46 @@ class _Words:
         self.lang = langs.indices.to_numpy().astype(np.int64)[np.searchsorted(text_ends, starts, side="right")]
 
 
-def _count(text: _Words, words: int, table: np.ndarray | None, wide: np.ndarray | None) -> pa.RecordBatch:
+def _frequent_places(text: _Words, words: int, table: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where phrases of ``words`` words that may be frequent begin, their hashes, and those of the phrases one word longer.
+
+    The latter are 0 unless the phrase goes on with another that may be frequent.
+    """
+    size = len(text.codes) - words + 1
+    word_hash = _hash_strings(text.known)[text.codes]
+    hashes, known = _hash_strings(text.langs)[text.lang[:size]], np.ones(size, bool)
+    for i in range(words):
+        hashes = _extend(hashes, word_hash[i:i + size])
+        known &= text.joined[i - 1:i - 1 + size] if i else True
+    known &= _in_table(table, hashes)
+    goes_on = np.append(known[:-1] & known[1:] & text.joined[words - 1:words - 2 + size], False)
+    at = np.flatnonzero(known)
+    hashes, goes_on = hashes[at], goes_on[at]
+    longer = np.zeros(len(at), np.uint64)
+    longer[goes_on] = _extend(hashes[goes_on], word_hash[at[goes_on] + words])
+    return at, hashes, longer
+
+
+def _count_buckets(text: _Words, words: int, table: np.ndarray) -> pa.RecordBatch:
+    """How many phrases one word longer than ``words`` fall into each bucket that the bit tables tell apart."""
+    longer = _frequent_places(text, words, table)[2]
+    bucket, n = np.unique(longer[longer != 0] & np.uint64((1 << FILTER_BITS) - 1), return_counts=True)
+    return pa.RecordBatch.from_arrays([pa.array(bucket.view(np.int64)), pa.array(n.astype(np.int64))], ["hash", "n"])
+
+
+def _count(text: _Words, words: int, table: np.ndarray | None, longer_table: np.ndarray | None, wide: np.ndarray | None) -> pa.RecordBatch:
     """Partial stripes: each phrase of ``words`` words with the words that follow it and their counts.
 
     A phrase that may be frequent counts every time.  The word after it counts
-    by name if the phrase that ends in it may be frequent too, else as "".
+    by name if the two may be a frequent phrase together, else as "".
     """
     codes, other = text.codes, len(text.known)
     if words == 0:
         at, follower = np.arange(len(codes)), codes
     else:
-        size = len(codes) - words + 1
-        word_hash = _hash_strings(text.known)[codes]
-        hashes, known = _hash_strings(text.langs)[text.lang[:size]], np.ones(size, bool)
-        for i in range(words):
-            hashes = _extend(hashes, word_hash[i:i + size])
-            known &= text.joined[i - 1:i - 1 + size] if i else True
-        known &= _in_table(table, hashes)
-        goes_on = np.append(known[:-1] & known[1:] & text.joined[words - 1:words - 2 + size], False)
-        at = np.flatnonzero(known)
-        follower = np.where(goes_on[at], codes[np.minimum(at + words, len(codes) - 1)], other)
+        at, hashes, longer = _frequent_places(text, words, table)
+        named = (longer != 0) & _in_table(longer_table, longer)
+        follower = np.where(named, codes[np.minimum(at + words, len(codes) - 1)], other)
 
     key, values = text.lang[at], len(text.langs)
     for column, size in [*((codes[at + i], other) for i in range(words)), (follower, other + 1)]:
@@ -233,11 +261,12 @@ def _count(text: _Words, words: int, table: np.ndarray | None, wide: np.ndarray
         key, values = key * size + column, values * size
     key, first, n = np.unique(key, return_index=True, return_counts=True)
     stripe, at, follower = key // (other + 1), at[first], follower[first]
+    hashes = hashes[first] if words else None
     parts = _hash_strings(text.known)[np.minimum(follower, other - 1)] % np.uint64(WIDE_PARTS) if words == 0 or len(wide) else None
     if parts is None:
         part = np.zeros(len(at), np.int64)
     else:
-        part = np.where(True if words == 0 else np.isin(hashes[at], wide), parts, 0).astype(np.int64)
+        part = np.where(True if words == 0 else np.isin(hashes, wide), parts, 0).astype(np.int64)
         order = np.argsort(stripe * WIDE_PARTS + part, kind="stable")
         stripe, at, follower, n, part = (x[order] for x in (stripe, at, follower, n, part))
     new = np.ones(len(at), bool)
