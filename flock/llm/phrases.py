@@ -3,8 +3,9 @@
 Phrases are counted in stripes: each phrase keys the counts of the words that
 follow it.  Tasks count the stripes of their own texts, and a shuffle merges
 them word by word.  One structure then holds all that the scores need: a
-stripe's entries count the phrases one word longer, its sum is the phrase's own
-count, and its largest entry tells whether a longer phrase takes its place.
+stripe's entries count the phrases one word longer, the sums of the empty
+phrase's stripes count all words, and a stripe's largest entry tells whether a
+longer phrase takes the phrase's place.
 
 Stripes grow by one word at a time.  A phrase can only be frequent if the two
 phrases one word shorter in it are, so each step looks no further at the rest.
@@ -68,9 +69,9 @@ def find_collocations(docs: DataFrame, text_col: str = "text", lang_col: str = "
     stripes = count_stripes(docs, text_col, lang_col, min_count, max_words)
     entries = stripes.select("lang", "prefix", "words", F.inline("next"))
     phrases = entries.filter("words > 0").select("lang", F.concat_ws(" ", "prefix", "word").alias("phrase"), F.col("n").alias("a"))
-    totals = stripes.groupBy("lang", "prefix", "words").agg(F.sum("total").alias("total"))
-    sizes = totals.filter("words = 0").select("lang", F.col("total").alias("n"))
-    counts = totals.filter("words > 0").select("lang", F.col("prefix").alias("part"), "total")
+    sizes = stripes.filter("words = 0").groupBy("lang").agg(F.sum("total").alias("n"))
+    whole = F.when(F.col("words") > 0, F.concat_ws(" ", "prefix", "word")).otherwise(F.col("word"))
+    counts = entries.select("lang", whole.alias("part"), F.col("n").alias("total"))
 
     words = F.split("phrase", " ")
     cuts = phrases.select("*", F.explode(F.sequence(F.lit(1), F.size(words) - 1)).alias("k"))
@@ -101,9 +102,10 @@ def count_stripes(docs: DataFrame, text_col: str = "text", lang_col: str = "lang
     """``lang, prefix, words, part, total, next``: what follows each phrase of 0 to ``max_words - 1`` words.
 
     ``words`` is the number of words in ``prefix``, and ``next`` an array of
-    ``word, n`` for the words that follow it ``min_count`` times or more.  The
-    sum of ``total`` over a prefix's parts is its own count; only those of
-    frequent prefixes are complete, and all of these are there.
+    ``word, n`` for the words that follow it ``min_count`` times or more; all of
+    these are there, in one part or another.  ``total`` sums what was counted for
+    a part: for the empty prefix all words of the language, for others also rare words that
+    passed the tests.
     """
     spark = docs.sparkSession
     texts = spread(docs.select(F.coalesce(F.col(lang_col).cast("string"), F.lit("und")).alias("lang"),
@@ -242,8 +244,7 @@ def _count_buckets(text: _Words, words: int, table: np.ndarray) -> pa.RecordBatc
 def _count(text: _Words, words: int, table: np.ndarray | None, longer_table: np.ndarray | None, wide: np.ndarray | None) -> pa.RecordBatch:
     """Partial stripes: each phrase of ``words`` words with the words that follow it and their counts.
 
-    A phrase that may be frequent counts every time.  The word after it counts
-    by name if the two may be a frequent phrase together, else as "".
+    The word after a phrase counts if the two may be a frequent phrase together.
     """
     codes, other = text.codes, len(text.known)
     if words == 0:
@@ -251,7 +252,8 @@ def _count(text: _Words, words: int, table: np.ndarray | None, longer_table: np.
     else:
         at, hashes, longer = _frequent_places(text, words, table)
         named = (longer != 0) & _in_table(longer_table, longer)
-        follower = np.where(named, codes[np.minimum(at + words, len(codes) - 1)], other)
+        at, hashes = at[named], hashes[named]
+        follower = codes[at + words]
 
     key, values = text.lang[at], len(text.langs)
     for column, size in [*((codes[at + i], other) for i in range(words)), (follower, other + 1)]:

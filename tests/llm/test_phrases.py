@@ -53,11 +53,11 @@ def test_large_counts_stay_exact(spark):
 
 def test_stripes_hold_totals_and_extensions(spark):
     docs = spark.createDataFrame([("en", "a b. a c. a b. b")], "lang string, text string")
-    totals, following = Counter(), {}
-    for r in count_stripes(docs, min_count=2).filter("words = 1").collect():
-        totals[r.prefix] += r.total
+    total, following = 0, {}
+    for r in count_stripes(docs, min_count=2).collect():
+        total += r.total if r.words == 0 else 0
         following |= {(r.prefix, x.word): x.n for x in r.next}
-    assert totals == {"a": 3, "b": 3} and following == {("a", "b"): 2}
+    assert total == 7 and following == {("", "a"): 3, ("", "b"): 3, ("a", "b"): 2}
 
 
 def test_odd_documents(odd_docs, no_docs):
