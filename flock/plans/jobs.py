@@ -260,12 +260,17 @@ def tf_idf(spark: SparkSession, tables_dir: str) -> DataFrame:
     return features.tf_idf(tf, features.inverse_doc_frequency(f, v, tf))
 
 
-def _topic_model(spark, d):
-    """The fitted model, the posts' vectors and the vocabulary."""
+def _topic_vectors(spark, d):
+    """The posts' features, their TF-IDF vectors and the vocabulary."""
     f = _features_table(spark, d)
     v = _vocabulary_table(spark, f)
     vectors = features.to_vectors(f, v, run_folder(spark, "vocabulary_model"))
-    vectors = materialize(vectors.select("id", "tf_idf_features"), run_folder(spark, "tf_idf_vectors"))
+    return f, materialize(vectors.select("id", "tf_idf_features"), run_folder(spark, "tf_idf_vectors")), v
+
+
+def _topic_model(spark, d):
+    """The fitted model, the posts' vectors and the vocabulary."""
+    _, vectors, v = _topic_vectors(spark, d)
     return topics.fit_lda(vectors, k=3, max_iter=10, seed=42), vectors, v
 
 
@@ -301,6 +306,23 @@ def weekly_topic_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
         "week", "topic", "topic_words", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in zero], "mean_score")
 
 
+def compare_topic_counts(spark: SparkSession, tables_dir: str, counts: tuple[int, ...] = (3, 6, 9, 12)) -> DataFrame:
+    """The topics of models with 3, 6, 9 and 12 of them, and how well each topic's words belong together.
+
+    Without any vocabulary there are no topics.
+    """
+    f, vectors, v = _topic_vectors(spark, tables_dir)
+    root = run_folder(spark, "topic_counts")
+    if v.isEmpty():
+        return spark.createDataFrame([], "k int, topic int, words array<string>, coherence double")
+    for k in counts:
+        found = topics.describe_topics(topics.fit_lda(vectors, k=k, max_iter=10, seed=42), 15)
+        topics.topic_words(found, v).select("topic", "topicWords").write.parquet(f"{root}/k={k}")
+    words = spark.read.parquet(root)
+    return words.join(topics.topic_coherence(words, f, ("k", "topic")), ["k", "topic"]).select(
+        "k", "topic", F.col("topicWords").alias("words"), "coherence")
+
+
 def _monday(date) -> F.Column:
     """The first day of a timestamp's UTC week."""
     return F.date_trunc("week", F.to_date(F.substring(format_date(date), 1, 10))).cast("date")

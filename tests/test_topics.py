@@ -69,3 +69,25 @@ def test_weekly_counts_add_up(spark, odd):
     assert all(sorted(r.topic for r in w) == [0, 1, 2] and w[0].week.weekday() == 0 for w in weeks.values())
     dated = jobs.merge_post_snapshots(spark, odd).filter("tweet is not null and date is not null").count()
     assert 0.9 * dated < sum(r.n_posts for r in rows) <= dated
+
+
+def plain_coherence(words, docs):
+    pairs = [(a, b) for i, a in enumerate(words) for b in words[i + 1:]]
+    return np.mean([np.log((sum(a in d and b in d for d in docs) + 1) / sum(a in d for d in docs)) for a, b in pairs]) if pairs else None
+
+
+def test_coherence_counts_documents(spark):
+    docs = [["a", "b", "a", None], ["a", "b", "c"], ["c"], ["b", "d"], [], ["a", "b", "a", None]]
+    found = {0: ["a", "b", "c"], 1: ["c", "d"], 2: ["d", "b", "a", "c"], 3: ["a"], 4: []}
+    features = spark.createDataFrame(list(enumerate(docs)), "id long, final array<string>")
+    words = spark.createDataFrame(list(found.items()), "topic int, topicWords array<string>")
+    got = {r.topic: r.coherence for r in topics.topic_coherence(words, features).collect()}
+    assert got == {k: pytest.approx(plain_coherence(w, docs)) if len(w) > 1 else None for k, w in found.items()}
+
+
+def test_models_of_several_sizes(spark, odd):
+    rows = jobs.compare_topic_counts(spark, odd, (2, 4)).collect()
+    assert sorted((r.k, r.topic) for r in rows) == [(2, 0), (2, 1), (4, 0), (4, 1), (4, 2), (4, 3)]
+    docs = [set(r.final) for r in jobs.concat_features(spark, odd).collect()]
+    for r in rows:
+        assert len(set(r.words)) == 15 and r.coherence == pytest.approx(plain_coherence(r.words, docs))
