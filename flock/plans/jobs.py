@@ -265,7 +265,8 @@ def _topic_vectors(spark, d):
     f = _features_table(spark, d)
     v = _vocabulary_table(spark, f)
     vectors = features.to_vectors(f, v, run_folder(spark, "vocabulary_model"))
-    return f, materialize(vectors.select("id", "tf_idf_features"), run_folder(spark, "tf_idf_vectors")), v
+    # Models read the vectors many times: few files would leave most cores idle in each iteration.
+    return f, materialize(spread(vectors.select("id", "tf_idf_features")), run_folder(spark, "tf_idf_vectors")), v
 
 
 def _topic_model(spark, d):
