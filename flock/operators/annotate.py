@@ -1,6 +1,8 @@
 """Text annotation: lemmas, stop words, part-of-speech tags, n-grams, features.
 
-The per-token work is one plan: the normalized tokens of each post are
+Where dictionaries are small, each post's words are looked up within its row
+(``annotate_rows``), a batch of posts at a time, without a shuffle or a sort.
+Otherwise the per-token work is one plan: the normalized tokens of each post are
 exploded once with their positions, looked up in the dictionaries by
 equi-joins (broadcast when the dictionary is small, shuffled otherwise),
 and regrouped by post id.  The regroup needs no extra shuffle when the
@@ -17,12 +19,17 @@ Dictionaries are tables, not downloads:
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from flock.functions.tokens import ngrams, normalized_words
-from flock.operators.common import small
+from flock.operators.common import fits_broadcast, small
 
 
 def token_rows(posts: DataFrame, text_col: str = "tweet", extra: tuple[str, ...] = ()) -> DataFrame:
@@ -146,6 +153,69 @@ def annotate_tokens(posts: DataFrame, lemmas: DataFrame | None = None,
     return g.select(*out)
 
 
+def _dictionary(table: DataFrame, key: str, value: str) -> dict | None:
+    """``table`` as a dictionary, or None if it is too large to broadcast or a key repeats."""
+    rows = table.select(F.col(key).alias("key"), F.col(value).alias("value")).filter("key is not null")
+    if not fits_broadcast(rows):
+        return None
+    found = rows.toArrow()
+    entries = dict(zip(found["key"].to_pylist(), found["value"].to_pylist(), strict=True))
+    return entries if len(entries) == found.num_rows else None
+
+
+def annotate_rows(posts: DataFrame, lemmas: DataFrame, stop_words: DataFrame | None = None, stop_lang: str = "en",
+                  tagger: DataFrame | None = None, text_col: str = "tweet") -> DataFrame | None:
+    """What ``annotate_tokens`` gives for these dictionaries, for posts with different ids.
+
+    None if a dictionary is too large to broadcast or names a word twice.
+    """
+    tables = {"lemmas": _dictionary(lemmas, "form", "lemma")}
+    if stop_words is not None:
+        tables["stop"] = _dictionary(stop_words.filter(F.col("lang") == F.lit(stop_lang)).select("word", "lang").distinct(), "word", "lang")
+    if tagger is not None:
+        tables |= {kind: _dictionary(tagger.filter(F.col("kind") == kind), "key", "tag") for kind in ("word", "suffix", "default")}
+    if any(t is None for t in tables.values()):
+        return None
+    shared = posts.sparkSession.sparkContext.broadcast(tables)
+
+    def tag(lemma: str | None) -> str | None:
+        known = shared.value
+        found = known["word"].get(lemma)
+        if found is None and lemma is not None and len(lemma) >= 4:
+            found = known["suffix"].get(lemma[-3:])
+        return known["default"].get("") if found is None else found
+
+    names = ["id", "words", "lemmas", *(["unigrams"] if stop_words is not None else []), *(["pos_tags"] if tagger is not None else [])]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words = batch.column(1)
+            missing = words.is_null()
+            offsets = np.append(0, np.cumsum(pc.fill_null(pc.list_value_length(words), 0).to_numpy(zero_copy_only=False)))
+
+            def rows(values: pa.Array, offsets: np.ndarray = offsets) -> pa.Array:
+                return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values, mask=missing)
+
+            # Each different word of the batch is looked up once.
+            flat = words.flatten().dictionary_encode()
+            forms = flat.dictionary.to_pylist()
+            found = [shared.value["lemmas"].get(w) for w in forms]
+            found = [w if x is None else x for w, x in zip(forms, found, strict=True)]
+            every = pa.array(found, pa.string()).take(flat.indices)
+            columns = [batch.column(0), words, rows(every)]
+            if "unigrams" in names:
+                kept = pc.fill_null(pa.array([x not in shared.value["stop"] for x in found], pa.bool_()).take(flat.indices), True)
+                before = np.append(0, np.cumsum(kept.to_numpy(zero_copy_only=False)))
+                columns.append(rows(every.filter(kept), before[offsets]))
+            if "pos_tags" in names:
+                columns.append(rows(pa.array([tag(x) for x in found], pa.string()).take(flat.indices)))
+            yield pa.RecordBatch.from_arrays(columns, names)
+
+    rows = posts.select("id", normalized_words(text_col).alias("words"))
+    schema = ", ".join([f"id {posts.schema['id'].dataType.simpleString()}", *(f"{name} array<string>" for name in names[1:])])
+    return rows.mapInArrow(run, schema)
+
+
 def with_features(annotated: DataFrame, n_max: int = 3) -> DataFrame:
     """Adds ``ngrams`` (1..n_max-grams of the lemmas) and ``final``
     (content words followed by the n-grams, repeats kept)."""

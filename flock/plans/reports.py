@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from flock.functions.match import matches_term
 from flock.functions.text import clean_text
-from flock.operators.annotate import annotate_tokens, sentiment_label, with_features
+from flock.operators.annotate import annotate_rows, annotate_tokens, sentiment_label, with_features
 from flock.sources.posts import current_posts, parse_date, parse_post_id
 
 
@@ -24,8 +24,12 @@ def annotations(current: DataFrame, lemmas: DataFrame | None = None,
                 lexicon: DataFrame | None = None, stop_lang: str = "en",
                 features: bool = False) -> DataFrame:
     """Per-post annotations keyed by id (null arrays for null text)."""
-    ann = annotate_tokens(current.select("id", "lang", "tweet"), lemmas=lemmas, stop_words=stop_words,
-                          stop_lang=stop_lang, tagger=tagger, lexicon=lexicon)
+    ann = None
+    if lemmas is not None and lexicon is None:
+        ann = annotate_rows(current, lemmas, stop_words, stop_lang, tagger)
+    if ann is None:
+        ann = annotate_tokens(current.select("id", "lang", "tweet"), lemmas=lemmas, stop_words=stop_words,
+                              stop_lang=stop_lang, tagger=tagger, lexicon=lexicon)
     return with_features(ann) if features else ann
 
 

@@ -6,7 +6,7 @@ import re
 from pyspark.sql import functions as F
 
 from flock.operators import features
-from flock.operators.annotate import annotate_tokens, fit_pos_tagger, with_features
+from flock.operators.annotate import annotate_rows, annotate_tokens, fit_pos_tagger, with_features
 from flock.plans import reports
 from flock.sources.posts import current_posts, read_raw_posts, read_table
 
@@ -84,3 +84,17 @@ def test_vocabulary_ties_by_code_point(spark):
     got = [r.term for r in features.vocabulary(f, size=3).orderBy("term_id").collect()]
     assert got == ["b", "B", "a"]
     assert re.fullmatch(r"\w+", got[0])
+
+
+def test_annotation_within_rows_equals_the_joined_plan(spark):
+    posts = spark.createDataFrame([(1, "en", "The cats were running, quickly"), (2, "en", None), (3, "pt", "..."), (4, "en", "the the"),
+                                   (5, None, "Dogs barking")], "id long, lang string, tweet string")
+    lemmas = spark.createDataFrame([("cats", "cat"), ("were", "be"), ("dogs", None)], "form string, lemma string")
+    stops = spark.createDataFrame([("the", "en"), ("be", "en"), ("cat", "pt")], "word string, lang string")
+    tagger = fit_pos_tagger(spark.createDataFrame([("cat", "NOUN"), ("be", "AUX"), ("walking", "VERB"), ("x", "X"), ("x", "X")], "token string, tag string"))
+    rows = annotate_rows(posts, lemmas, stops, tagger=tagger)
+    assert "Exchange" not in rows._jdf.queryExecution().executedPlan().toString()
+    joined = annotate_tokens(posts, lemmas=lemmas, stop_words=stops, tagger=tagger)
+    assert rows.columns == joined.columns and sorted(rows.collect()) == sorted(joined.collect())
+    # A form with two lemmas gives a word twice, which only the join can do.
+    assert annotate_rows(posts, lemmas.union(lemmas), stops) is None
