@@ -14,6 +14,9 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flock.operators.common import materialize
+from flock.session import run_folder
+
 
 def approx_distinct(df: DataFrame, group_cols: list[str], value_col: str, out_col: str,
                     lg_k: int = 14) -> DataFrame:
@@ -28,19 +31,22 @@ def approx_distinct(df: DataFrame, group_cols: list[str], value_col: str, out_co
 
 
 def _misra_gries(k: int):
-    """A mapInPandas function keeping at most k counters per partition."""
+    """A mapInPandas function keeping at most k counters per partition; a null item has the number of items."""
     def run(batches):
         import pandas as pd
 
-        summary = pd.Series(dtype="int64")
+        summary, total = pd.Series(dtype="int64"), 0
         for batch in batches:
             counts = batch["item"].dropna().value_counts()
             if counts.empty:
                 continue
+            total += int(counts.sum())
             summary = summary.add(counts, fill_value=0).astype("int64")
             if len(summary) > k:
                 cut = summary.nlargest(k + 1).iloc[-1]
                 summary = summary[summary > cut] - cut
+        if total:
+            yield pd.DataFrame({"item": [None], "count": [total]})
         if len(summary):
             yield pd.DataFrame({"item": summary.index.astype(str), "count": summary.values.astype("int64")})
     return run
@@ -53,12 +59,13 @@ def heavy_hitters(items: DataFrame, item_col: str, phi: float, eps: float) -> Da
 
     Each partition keeps k = ceil(1/eps) counters (error <= M_p / (k + 1));
     summing the partition summaries keeps the total error <= M / (k + 1).
+    The summaries are written once, so the items are made in a single pass.
     """
     k = math.ceil(1.0 / eps)
     col = items.select(F.col(item_col).cast("string").alias("item"))
-    total = col.filter(F.col("item").isNotNull()).select(F.count(F.lit(1))).scalar()
-    summaries = col.mapInPandas(_misra_gries(k), "item string, count bigint")
-    merged = summaries.groupBy("item").agg(F.sum("count").alias("est_count"))
+    summaries = materialize(col.mapInPandas(_misra_gries(k), "item string, count bigint"), run_folder(items.sparkSession, "item-counts"))
+    total = summaries.filter("item is null").select(F.sum("count")).scalar()
+    merged = summaries.filter("item is not null").groupBy("item").agg(F.sum("count").alias("est_count"))
     return merged.filter(F.col("est_count") >= F.lit(phi - eps) * total)
 
 

@@ -4,6 +4,8 @@ import collections
 import math
 import random
 
+from pyspark.sql import functions as F
+
 from flock.operators import approx
 
 
@@ -41,3 +43,16 @@ def test_hash_sample(spark):
     for term, n in [("t", 20000), ("u", 50)]:
         k = sum(1 for x in a if x[0] == term)
         assert abs(k - n * 0.05) <= 4 * math.sqrt(n * 0.05 * 0.95) + 1
+
+
+def test_heavy_hitters_make_the_items_once(spark):
+    made = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def item(i):
+        made.add(1)
+        return "often" if i % 2 else str(i)
+
+    found = approx.heavy_hitters(spark.range(1000).select(item("id").alias("item")), "item", 0.1, 0.01).collect()
+    assert [r.item for r in found] == ["often"] and 490 <= found[0].est_count <= 500
+    assert made.value == 1000
