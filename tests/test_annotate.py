@@ -2,6 +2,7 @@
 
 import math
 import re
+from collections import Counter
 
 from pyspark.sql import functions as F
 
@@ -98,3 +99,12 @@ def test_annotation_within_rows_equals_the_joined_plan(spark):
     assert rows.columns == joined.columns and sorted(rows.collect()) == sorted(joined.collect())
     # A form with two lemmas gives a word twice, which only the join can do.
     assert annotate_rows(posts, lemmas.union(lemmas), stops) is None
+
+
+def test_term_counts_equal_plain_counts(spark):
+    docs = [["b", "a", "b", None], [], None, ["c", "a_b", "x"], [None], ["é", "a", "é"] * 50]
+    f = spark.createDataFrame([(str(i), d) for i, d in enumerate(docs)], "id string, final array<string>").repartition(2)
+    vocab = spark.createDataFrame(list(enumerate(["b", "a", "é", "a_b", "unused"])), "term_id int, term string")
+    got = sorted((r.id, r.term_id, r.term, r.tf) for r in features.term_frequency(f, vocab).collect())
+    ids = {r.term: r.term_id for r in vocab.collect()}
+    assert got == sorted((str(i), ids[t], t, n) for i, d in enumerate(docs) for t, n in Counter(d or []).items() if t in ids)
